@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
+from tenantwatch.functions import sql_text as S
 from tenantwatch.operators import columns as P
 from tenantwatch.operators import enrich as J
 from tenantwatch.operators import metrics as M
@@ -248,3 +249,162 @@ def borough_indicators(spark: SparkSession, root: str) -> DataFrame:
         "avg_resolution_days",
         "affordable_units",
     )
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# Independent statements of what the layered tables hold, in DuckDB SQL over
+# the raw tables. They follow the original step-by-step form (one aggregate
+# and one join-back per indicator), so they also check the single-pass
+# rollup used above.
+
+_AS_OF_YEAR = DEFAULT_AS_OF.year
+_LOT_SELECT = (
+    f"{S.pad_lot_key('bbl')} AS lot_bbl, bbl AS raw_lot_bbl, block AS tax_block, lot AS tax_lot, landuse, "
+    f"{S.landuse('landuse')} AS landuse_category, bldgclass, ownertype, ownername, lotarea, bldgarea, resarea, "
+    "comarea, unitsres, unitstotal, numfloors, yearbuilt, yearalter1, yearalter2, zonedist1, overlay1, "
+    "latitude AS lot_latitude, longitude AS lot_longitude"
+)
+_MASTER_SELECT = ", ".join(L.MASTER_COLUMNS)
+
+
+def _master_sql(normalize: bool = False, dedupe: bool = False) -> str:
+    borough = S.clean_borough("borough") if normalize else S.canonical_borough("borough")
+    ctype = "lower(trim(complaint_type))" if normalize else "complaint_type"
+    source = "(SELECT DISTINCT * FROM service_requests)" if dedupe else "service_requests"
+    if dedupe:
+        problems = (
+            "(SELECT unique_key AS hpd_unique_key, arg_min_null(bbl, problem_id) AS bbl "
+            "FROM maintenance_problems WHERE unique_key IS NOT NULL GROUP BY unique_key)"
+        )
+        lots = (
+            f"(SELECT * EXCLUDE (rn) FROM (SELECT {_LOT_SELECT}, row_number() OVER "
+            f"(PARTITION BY {S.pad_lot_key('bbl')} ORDER BY bbl) AS rn FROM tax_lots) WHERE rn = 1)"
+        )
+    else:
+        problems = "(SELECT unique_key AS hpd_unique_key, bbl FROM maintenance_problems)"
+        lots = f"(SELECT {_LOT_SELECT} FROM tax_lots)"
+    return f"""
+    WITH sr AS (
+      SELECT unique_key, created_date, closed_date, {ctype} AS complaint_type, descriptor, status,
+             {borough} AS borough, incident_zip, city, latitude, longitude,
+             {S.category(ctype)} AS complaint_category,
+             {S.us_timestamp('created_date')} AS created_date_stand,
+             {S.us_timestamp('closed_date')} AS closed_date_stand
+      FROM {source}),
+    j1 AS (
+      SELECT sr.*, CAST(CASE WHEN p.hpd_unique_key IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS validation,
+             {S.pad_lot_key('p.bbl')} AS bbl
+      FROM sr LEFT JOIN {problems} p ON sr.unique_key = p.hpd_unique_key)
+    SELECT {_MASTER_SELECT}
+    FROM j1 LEFT JOIN {lots} lots ON j1.bbl = lots.lot_bbl
+    """
+
+
+def _silver_sql(normalize: bool = False, dedupe: bool = False) -> str:
+    aff_borough = S.clean_borough("borough") if normalize else "borough"
+    aff_group = "upper(borough)" if dedupe else "borough"
+    silver_cols = ", ".join(L.SILVER_COLUMNS)
+    return f"""
+    WITH master AS ({_master_sql(normalize, dedupe)}),
+    m AS (
+      SELECT * EXCLUDE (yearbuilt),
+             {S.resolution_days('created_date_stand', 'closed_date_stand')} AS resolution_time,
+             {S.lenient_int('yearbuilt')} AS yearbuilt,
+             CAST({_AS_OF_YEAR} - {S.lenient_int('yearbuilt')} AS INTEGER) AS building_age
+      FROM master),
+    a1 AS (
+      SELECT borough, count(*) AS total_complaints, CAST(sum(validation) AS BIGINT) AS validated_complaints,
+             avg(validation) AS validation_rate
+      FROM m GROUP BY borough),
+    e1 AS (SELECT m.*, a1.total_complaints, a1.validated_complaints, a1.validation_rate
+           FROM m LEFT JOIN a1 ON m.borough = a1.borough),
+    aff AS (SELECT {aff_borough} AS borough, total_units FROM affordable_buildings),
+    a2 AS (
+      SELECT {aff_group} AS borough, count(*) AS total_projects,
+             CAST(sum({S.lenient_int('total_units')}) AS BIGINT) AS total_affordable_units,
+             avg({S.lenient_int('total_units')}) AS avg_units_per_project
+      FROM aff GROUP BY {aff_group}),
+    e2 AS (
+      SELECT upper(e1.borough) AS ub, e1.*, a2.total_projects, a2.total_affordable_units, a2.avg_units_per_project
+      FROM e1 LEFT JOIN a2 ON upper(e1.borough) = upper(a2.borough)),
+    e3 AS (SELECT * EXCLUDE (borough, ub), ub AS borough FROM e2),
+    a3 AS (SELECT borough, avg(resolution_time) AS avg_resolution_time FROM e3
+           WHERE resolution_time IS NOT NULL GROUP BY borough),
+    counts AS (SELECT borough, complaint_category, count(*) AS n FROM e3 GROUP BY borough, complaint_category),
+    top5 AS (SELECT borough, complaint_category FROM (
+               SELECT *, row_number() OVER (PARTITION BY borough ORDER BY n DESC, complaint_category) AS rk
+               FROM counts) WHERE rk <= 5),
+    a5 AS (SELECT borough, avg(building_age) AS avg_building_age FROM e3 GROUP BY borough),
+    fin AS (
+      SELECT e3.*, a3.avg_resolution_time,
+             CASE WHEN t.borough IS NOT NULL THEN 'Yes' ELSE 'No' END AS top5_complaint_in_borough,
+             a5.avg_building_age,
+             e3.created_date_stand AS created_date_p, e3.closed_date_stand AS closed_date_p
+      FROM e3
+      LEFT JOIN a3 ON e3.borough = a3.borough
+      LEFT JOIN top5 t ON e3.borough = t.borough AND e3.complaint_category = t.complaint_category
+      LEFT JOIN a5 ON e3.borough = a5.borough)
+    SELECT {silver_cols.replace('created_date,', 'created_date_p AS created_date,').replace('closed_date,', 'closed_date_p AS closed_date,')}
+    FROM fin
+    """
+
+
+def _gold_sql(silver_sql: str) -> str:
+    cols = []
+    for c in L.SILVER_COLUMNS:
+        if c in L.GOLD_TEXT_FILL:
+            cols.append(f"coalesce({c}, 'Unknown') AS {c}")
+        elif c in L.GOLD_NUMERIC_FILL and c not in L.LOT_MEASURES:
+            cols.append(f"coalesce({c}, 0) AS {c}")
+        else:
+            cols.append(c)
+    label = (
+        "CASE WHEN validation = 1 THEN 'Legal Violation' WHEN validation = 0 THEN 'Non-Legal Violation' "
+        "ELSE 'Unknown' END AS validation_category"
+    )
+    return f"SELECT {', '.join(cols)}, {label} FROM ({silver_sql})"
+
+
+COMPLAINTS_MASTER_SQL = _master_sql()
+COMPLAINTS_SILVER_SQL = _silver_sql()
+COMPLAINTS_GOLD_SQL = _gold_sql(COMPLAINTS_SILVER_SQL)
+SILVER_DEDUPLICATED_SQL = _silver_sql(dedupe=True)
+SILVER_NORMALIZED_SQL = _silver_sql(normalize=True)
+
+AFFORDABLE_SUMMARY_SQL = f"""
+SELECT borough, count(*) AS total_projects,
+       CAST(sum({S.lenient_int('total_units')}) AS BIGINT) AS total_affordable_units,
+       avg({S.lenient_int('total_units')}) AS avg_units_per_project
+FROM affordable_buildings GROUP BY borough ORDER BY borough
+"""
+
+BOROUGH_CATEGORY_RANK_SQL = f"""
+WITH master AS ({COMPLAINTS_MASTER_SQL}),
+counts AS (SELECT upper(borough) AS borough, complaint_category, count(*) AS count
+           FROM master GROUP BY upper(borough), complaint_category)
+SELECT borough, complaint_category, count,
+       CAST(row_number() OVER (PARTITION BY borough ORDER BY count DESC, complaint_category) AS INTEGER) AS rank,
+       CASE WHEN row_number() OVER (PARTITION BY borough ORDER BY count DESC, complaint_category) <= 5
+            THEN 'Yes' ELSE 'No' END AS top5
+FROM counts
+"""
+
+BOROUGH_INDICATORS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT unique_key, {S.normalized_borough('borough')} AS borough,
+         {S.resolution_days(S.us_timestamp('created_date'), S.us_timestamp('closed_date'))} AS days
+  FROM service_requests),
+k AS (SELECT DISTINCT unique_key FROM maintenance_problems WHERE unique_key IS NOT NULL),
+s AS (
+  SELECT r.borough, count(*) AS requests, count(k.unique_key) AS validated, avg(r.days) AS avg_resolution_days
+  FROM r LEFT JOIN k ON r.unique_key = k.unique_key
+  WHERE r.borough IS NOT NULL GROUP BY r.borough),
+u AS (
+  SELECT {S.normalized_borough('borough')} AS borough,
+         CAST(sum({S.lenient_int('total_units')}) AS BIGINT) AS affordable_units
+  FROM affordable_buildings GROUP BY 1)
+SELECT s.borough, s.requests, s.validated, s.validated / s.requests AS validation_rate,
+       s.avg_resolution_days, u.affordable_units
+FROM s LEFT JOIN u ON s.borough = u.borough
+"""
