@@ -65,12 +65,12 @@ def exact_percentiles(
         )
         targets = t if targets is None else targets.unionByName(t)
     located = (
-        targets.join(hist, group_cols, "inner")
+        _join_null_safe(targets, hist, group_cols, "inner")
         .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
         .select(*group_cols, "_q", "_b", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_offset"))
     )
-    # One row per (group, quantile): small enough to broadcast onto the values.
-    in_bucket = values.join(F.broadcast(located), group_cols + ["_b"], "inner")
+    # One row per (group, quantile): as small as the result, so it is broadcast onto the values.
+    in_bucket = _join_null_safe(values, located, group_cols + ["_b"], "inner", broadcast_right=True)
     exact = in_bucket.groupBy(*group_cols, "_q", "_offset", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w2 = Window.partitionBy(*group_cols, "_q").orderBy("_v")
     exact = exact.withColumn("_cum", F.sum("_c").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
@@ -81,14 +81,18 @@ def exact_percentiles(
     return _join_null_safe(totals, wide, group_cols)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
+def _join_null_safe(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "left", broadcast_right: bool = False
+) -> DataFrame:
+    """Join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        r = F.broadcast(r)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def sessionize(

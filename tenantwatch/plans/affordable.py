@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantwatch import tables
 from tenantwatch.functions import expressions as X
+from tenantwatch.functions import sql_text as S
 
 # Income-band columns and their short output names.
 INCOME_BANDS: dict[str, str] = {
@@ -43,3 +44,19 @@ def affordable_completions_by_year(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("project_id").alias("projects"),
         F.sum("units").alias("units"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+AFFORDABLE_INCOME_BAND_PIVOT_SQL = f"""
+SELECT {S.normalized_borough('borough')} AS borough, reporting_construction_type, count(*) AS buildings,
+""" + ",\n".join(f"       CAST(sum({src}) AS BIGINT) AS {dst}" for src, dst in INCOME_BANDS.items()) + """
+FROM affordable_buildings GROUP BY 1, 2
+"""
+
+AFFORDABLE_COMPLETIONS_BY_YEAR_SQL = f"""
+WITH d AS (SELECT CAST(year({S.us_timestamp('project_completion_date')}) AS INTEGER) AS year, project_id,
+                  {S.lenient_int('total_units')} AS units FROM affordable_buildings)
+SELECT year, count(*) AS buildings, count(DISTINCT project_id) AS projects, CAST(sum(units) AS BIGINT) AS units
+FROM d WHERE year IS NOT NULL GROUP BY year
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
+from tenantwatch.functions import sql_text as S
 
 
 def typed_lot_columns(lots: DataFrame) -> DataFrame:
@@ -283,3 +284,98 @@ def owner_cluster_key(name) -> F.Column:
     suffix = "|".join(OWNER_SUFFIXES)
     text = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f" ({suffix})(?= )", "")
     return F.trim(F.regexp_replace(text, " +", " "))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_PAD = S.pad_lot_key("bbl")
+_REQ_PER_LOT = f"(SELECT bbl, count(*) AS n FROM (SELECT DISTINCT unique_key, {_PAD} AS bbl FROM service_requests) WHERE bbl IS NOT NULL GROUP BY bbl)"
+
+TYPED_LOTS_SQL = f"""
+SELECT {_PAD} AS bbl, {S.landuse('landuse')} AS landuse_category,
+""" + ",\n".join(
+    f"       {S.lenient_int(c)} AS {c}" for c in (*L.LOT_MEASURES, "yearbuilt", "yearalter1", "yearalter2")
+) + """
+FROM tax_lots
+"""
+
+TOP_BUILDINGS_PER_UNIT_SQL = f"""
+WITH l AS (SELECT * FROM (SELECT {_PAD} AS bbl, {S.lenient_int('unitsres')} AS unitsres,
+                  row_number() OVER (PARTITION BY {_PAD} ORDER BY bbl) AS rn FROM tax_lots) WHERE rn = 1),
+j AS (SELECT l.bbl, CAST(coalesce(r.n, 0) AS BIGINT) AS requests, l.unitsres,
+             coalesce(r.n, 0) / l.unitsres AS per_unit
+      FROM l LEFT JOIN {_REQ_PER_LOT} r ON l.bbl = r.bbl WHERE l.unitsres > 0)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY per_unit DESC, requests DESC, bbl) AS INTEGER) AS rank,
+         bbl, requests, unitsres, per_unit FROM j) WHERE rank <= 100
+"""
+
+BUILDING_AGE_BAND_RATES_SQL = f"""
+WITH l AS (SELECT {_PAD} AS bbl, CASE WHEN {S.lenient_int('yearbuilt')} >= 1800
+                  THEN CAST(floor({S.lenient_int('yearbuilt')} / 10) * 10 AS INTEGER) END AS decade FROM tax_lots),
+lots AS (SELECT decade, count(*) AS lots FROM l GROUP BY decade),
+req AS (SELECT d.decade, count(DISTINCT r.unique_key) AS requests
+        FROM (SELECT DISTINCT decade, bbl FROM l) d
+        JOIN (SELECT DISTINCT unique_key, {_PAD} AS bbl FROM service_requests) r ON r.bbl = d.bbl
+        GROUP BY d.decade)
+SELECT lots.decade, lots.lots, CAST(coalesce(req.requests, 0) AS BIGINT) AS requests,
+       coalesce(req.requests, 0) / lots.lots AS per_lot
+FROM lots LEFT JOIN req ON lots.decade IS NOT DISTINCT FROM req.decade
+"""
+
+LANDUSE_COMPLAINT_MIX_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_PAD} AS bbl, {S.category('complaint_type', normalize=True)} AS complaint_category
+           FROM service_requests),
+l AS (SELECT DISTINCT {_PAD} AS bbl, {S.landuse('landuse')} AS landuse_category FROM tax_lots),
+m AS (SELECT l.landuse_category, r.complaint_category, count(DISTINCT r.unique_key) AS requests
+      FROM r JOIN l ON r.bbl = l.bbl GROUP BY 1, 2)
+SELECT landuse_category, complaint_category, requests,
+       requests / sum(requests) OVER (PARTITION BY landuse_category) AS share FROM m
+"""
+
+AFFORDABLE_BUILDING_COMPLAINTS_SQL = f"""
+WITH p AS (SELECT project_id, count(*) AS buildings, CAST(sum({S.lenient_int('total_units')}) AS BIGINT) AS units
+           FROM affordable_buildings GROUP BY project_id),
+pl AS (SELECT DISTINCT project_id, {_PAD} AS bbl FROM affordable_buildings WHERE bbl IS NOT NULL),
+r AS (SELECT pl.project_id, count(DISTINCT q.unique_key) AS requests
+      FROM pl JOIN (SELECT DISTINCT unique_key, {_PAD} AS bbl FROM service_requests) q ON q.bbl = pl.bbl
+      GROUP BY pl.project_id)
+SELECT p.project_id, p.buildings, p.units, CAST(coalesce(r.requests, 0) AS BIGINT) AS requests,
+       CASE WHEN p.units IS NOT NULL AND p.units <> 0 THEN 100.0 * coalesce(r.requests, 0) / p.units END AS per_100_units
+FROM p LEFT JOIN r ON p.project_id = r.project_id
+"""
+
+COMMUNITY_BOARD_RATES_SQL = f"""
+WITH b AS (SELECT community_board, count(*) AS lots, CAST(sum({S.lenient_int('unitsres')}) AS BIGINT) AS units
+           FROM tax_lots GROUP BY community_board),
+bl AS (SELECT DISTINCT community_board, {_PAD} AS bbl FROM tax_lots),
+r AS (SELECT bl.community_board, count(DISTINCT q.unique_key) AS requests
+      FROM bl JOIN (SELECT DISTINCT unique_key, {_PAD} AS bbl FROM service_requests) q ON q.bbl = bl.bbl
+      GROUP BY bl.community_board)
+SELECT b.community_board, b.lots, b.units, CAST(coalesce(r.requests, 0) AS BIGINT) AS requests,
+       CASE WHEN b.units IS NOT NULL AND b.units <> 0 THEN 1000.0 * coalesce(r.requests, 0) / b.units END AS per_1000_units
+FROM b LEFT JOIN r ON b.community_board IS NOT DISTINCT FROM r.community_board
+"""
+
+OWNER_PORTFOLIO_COMPLAINTS_SQL = f"""
+WITH l AS (SELECT {S.collapsed_upper('ownername')} AS owner, {_PAD} AS bbl, unitsres FROM tax_lots WHERE ownername IS NOT NULL),
+o AS (SELECT owner, count(*) AS lots, CAST(sum({S.lenient_int('unitsres')}) AS BIGINT) AS units FROM l GROUP BY owner),
+q AS (SELECT DISTINCT unique_key, {_PAD} AS bbl FROM service_requests),
+k AS (SELECT DISTINCT unique_key AS key FROM maintenance_problems WHERE unique_key IS NOT NULL),
+r AS (SELECT ol.owner, count(DISTINCT q.unique_key) AS requests, count(DISTINCT k.key) AS validated
+      FROM (SELECT DISTINCT owner, bbl FROM l) ol JOIN q ON q.bbl = ol.bbl LEFT JOIN k ON k.key = q.unique_key
+      GROUP BY ol.owner)
+SELECT o.owner, o.lots, o.units, CAST(coalesce(r.requests, 0) AS BIGINT) AS requests,
+       CAST(coalesce(r.validated, 0) AS BIGINT) AS validated
+FROM o LEFT JOIN r ON o.owner = r.owner
+"""
+
+WORST_BUILDINGS_OPEN_PROBLEMS_SQL = f"""
+WITH p AS (SELECT {_PAD} AS bbl, count(*) AS open_problems, count(DISTINCT complaint_id) AS complaints
+           FROM maintenance_problems WHERE problem_status = 'OPEN' AND bbl IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY open_problems DESC, complaints DESC, bbl) AS INTEGER) AS rank, * FROM p),
+a AS (SELECT bbl, address FROM (SELECT {_PAD} AS bbl, address,
+             row_number() OVER (PARTITION BY {_PAD} ORDER BY bbl) AS rn FROM tax_lots) WHERE rn = 1)
+SELECT r.rank, r.bbl, r.open_problems, r.complaints, a.address
+FROM r LEFT JOIN a ON r.bbl = a.bbl WHERE r.rank <= 100
+"""

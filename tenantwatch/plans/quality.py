@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tenantwatch import tables
 from tenantwatch.functions import expressions as X
+from tenantwatch.functions import sql_text as S
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -86,3 +87,24 @@ def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(_link(sr, X.pad_lot_key("bbl"), lot_keys, "requests_to_lots"))
         .unionByName(_link(aff, X.pad_lot_key("bbl"), lot_keys, "affordable_to_lots"))
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+
+def _link_sql(link: str, child: str, key: str, parent_keys: str) -> str:
+    return f"""
+    SELECT '{link}' AS link, count(*) AS child_rows, count(*) FILTER (WHERE k IS NULL) AS null_keys,
+           count(*) FILTER (WHERE k IS NOT NULL AND k NOT IN (SELECT pk FROM ({parent_keys}) WHERE pk IS NOT NULL)) AS dangling
+    FROM (SELECT {key} AS k FROM {child})"""
+
+
+_LOT_KEYS = f"SELECT {S.pad_lot_key('bbl')} AS pk FROM tax_lots"
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    [
+        _link_sql("problems_to_requests", "maintenance_problems", "unique_key", "SELECT unique_key AS pk FROM service_requests"),
+        _link_sql("problems_to_lots", "maintenance_problems", S.pad_lot_key("bbl"), _LOT_KEYS),
+        _link_sql("requests_to_lots", "service_requests", S.pad_lot_key("bbl"), _LOT_KEYS),
+        _link_sql("affordable_to_lots", "affordable_buildings", S.pad_lot_key("bbl"), _LOT_KEYS),
+    ]
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
+from tenantwatch.functions import sql_text as S
 from tenantwatch.operators.ordered import epoch_micros, exact_percentiles, sessionize
 from tenantwatch.session import scratch_path
 from tenantwatch.sources import storage
@@ -402,3 +403,150 @@ def complaint_quarantine(spark: SparkSession, root: str, out: str | None = None)
     base = out or scratch_path(spark, "request-quarantine")
     split_quarantine(sr, f"{base}/clean", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("unique_key", "reasons")
+
+
+# ------------------------------------------------------------ reference SQL
+#
+# DuckDB statements of what each report returns, written the direct way
+# (brute force where that is clearer), used to check the Spark plans.
+
+_US_C = S.us_timestamp("created_date")
+_US_D = S.us_timestamp("closed_date")
+_NB = S.normalized_borough("borough")
+_CAT = S.category("complaint_type", normalize=True)
+
+TYPED_REQUESTS_SQL = f"""
+SELECT DISTINCT unique_key, {_US_C} AS created_at, {_US_D} AS closed_at, upper(trim(agency)) AS agency,
+       {_CAT} AS complaint_category, {_NB} AS borough, {S.zip5('incident_zip')} AS zip5,
+       {S.decimal_number('latitude')} AS latitude, {S.decimal_number('longitude')} AS longitude, status
+FROM service_requests
+"""
+
+DAILY_BOROUGH_VOLUME_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_US_D} AS d, {_NB} AS borough FROM service_requests)
+SELECT CAST(c AS DATE) AS day, borough, count(*) AS requests,
+       count(*) FILTER (WHERE d IS NOT NULL AND d >= c AND CAST(d AS DATE) = CAST(c AS DATE)) AS closed_same_day
+FROM r WHERE c IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_TREND_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_CAT} AS complaint_category FROM service_requests),
+m AS (SELECT CAST(date_trunc('month', c) AS DATE) AS month, complaint_category, count(*) AS requests
+      FROM r WHERE c IS NOT NULL GROUP BY 1, 2)
+SELECT month, complaint_category, requests, requests / sum(requests) OVER (PARTITION BY month) AS share FROM m
+"""
+
+RESOLUTION_PERCENTILES_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_US_D} AS d, {_NB} AS borough, {_CAT} AS complaint_category
+           FROM service_requests),
+v AS (SELECT borough, complaint_category, {S.hours_between('c', 'd')} AS h FROM r
+      WHERE c IS NOT NULL AND d IS NOT NULL AND d >= c),
+o AS (SELECT *, row_number() OVER (PARTITION BY borough, complaint_category ORDER BY h) AS rn,
+             count(*) OVER (PARTITION BY borough, complaint_category) AS n FROM v)
+SELECT borough, complaint_category, max(n) AS resolved,
+       max(h) FILTER (WHERE rn = (n + 1) // 2) AS p50_hours,
+       max(h) FILTER (WHERE rn = (9 * n + 9) // 10) AS p90_hours
+FROM o GROUP BY borough, complaint_category
+"""
+
+RESOLUTION_SLA_BY_BOROUGH_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_US_D} AS d, {_NB} AS borough, {_CAT} AS complaint_category
+           FROM service_requests)
+SELECT borough, complaint_category, count(*) AS requests,
+""" + ",\n".join(
+    f"       avg(CASE WHEN d IS NOT NULL AND d >= c AND {S.seconds_between('c', 'd')} < {n * 86400} THEN 1.0 ELSE 0.0 END) AS within_{n}d"
+    for n in (1, 3, 7, 30)
+) + """
+FROM r WHERE c IS NOT NULL GROUP BY borough, complaint_category
+"""
+
+OPEN_BACKLOG_DAILY_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_US_D} AS d, {_NB} AS borough FROM service_requests),
+v AS (SELECT borough, CAST(c AS DATE) AS cd, CASE WHEN d IS NOT NULL AND d >= c THEN CAST(d AS DATE) END AS dd
+      FROM r WHERE c IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(cd), max(cd), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+b AS (SELECT borough, min(cd) AS first FROM v GROUP BY borough),
+g AS (SELECT days.day, b.borough FROM days JOIN b ON days.day >= b.first)
+SELECT g.day, g.borough,
+       CAST(count(v.cd) AS BIGINT) AS open
+FROM g LEFT JOIN v ON v.borough IS NOT DISTINCT FROM g.borough AND v.cd <= g.day AND (v.dd IS NULL OR v.dd > g.day)
+GROUP BY g.day, g.borough
+"""
+
+COMPLAINT_SPIKE_ALERT_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_NB} AS borough FROM service_requests),
+d AS (SELECT borough, CAST(c AS DATE) AS day, count(*) AS n FROM r
+      WHERE c IS NOT NULL AND borough IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT borough, min(day) AS f, max(day) AS l FROM d GROUP BY borough),
+grid AS (SELECT borough, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+s AS (SELECT grid.borough, grid.day, CAST(coalesce(d.n, 0) AS BIGINT) AS requests
+      FROM grid LEFT JOIN d ON grid.borough = d.borough AND grid.day = d.day),
+w AS (SELECT *, count(*) OVER p AS k, avg(requests) OVER p AS baseline_mean,
+             stddev_pop(requests) OVER p AS baseline_sd
+      FROM s WINDOW p AS (PARTITION BY borough ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT day, borough, requests, baseline_mean, baseline_sd FROM w
+WHERE k = 28 AND requests > baseline_mean + 3 * baseline_sd
+"""
+
+WEEKLY_KPI_SNAPSHOT_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {_US_C} AS c, {_US_D} AS d, {_NB} AS borough FROM service_requests),
+k AS (SELECT DISTINCT unique_key AS key FROM maintenance_problems WHERE unique_key IS NOT NULL)
+SELECT CAST(date_trunc('week', c) AS DATE) AS week_start, borough, count(*) AS requests, count(k.key) AS validated,
+       count(*) FILTER (WHERE d IS NOT NULL AND d >= c AND {S.seconds_between('c', 'd')} < 604800) AS closed_within_7d
+FROM r LEFT JOIN k ON r.unique_key = k.key
+WHERE c IS NOT NULL AND borough IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEAT_COMPLAINT_BUILDINGS_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {S.pad_lot_key('bbl')} AS bbl, {_US_C} AS t FROM service_requests),
+v AS (SELECT * FROM r WHERE bbl IS NOT NULL AND t IS NOT NULL),
+w AS (SELECT a.bbl, a.t, count(*) AS n
+      FROM (SELECT DISTINCT bbl, t FROM v) a JOIN v b ON a.bbl = b.bbl AND b.t >= a.t AND b.t < a.t + INTERVAL 30 DAY
+      GROUP BY a.bbl, a.t),
+mx AS (SELECT bbl, max(n) AS max_30d FROM w GROUP BY bbl),
+ws AS (SELECT w.bbl, min(w.t) AS window_start FROM w JOIN mx ON w.bbl = mx.bbl AND w.n = mx.max_30d GROUP BY w.bbl),
+tot AS (SELECT bbl, count(*) AS total FROM v GROUP BY bbl)
+SELECT mx.bbl, mx.max_30d, ws.window_start, tot.total
+FROM mx JOIN ws ON mx.bbl = ws.bbl JOIN tot ON mx.bbl = tot.bbl WHERE mx.max_30d >= 5
+"""
+
+DUPLICATE_REQUEST_CLUSTERS_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {S.pad_lot_key('bbl')} AS bbl, {_CAT} AS cat, {_US_C} AS t FROM service_requests),
+v AS (SELECT * FROM r WHERE bbl IS NOT NULL AND t IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS new
+      FROM v WINDOW w AS (PARTITION BY bbl, cat ORDER BY t, unique_key)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY bbl, cat ORDER BY t, unique_key ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT unique_key, min(unique_key) OVER (PARTITION BY bbl, cat, sid) AS incident_key,
+       count(*) OVER (PARTITION BY bbl, cat, sid) AS incident_size
+FROM s
+"""
+
+GEO_GRID_HOTSPOTS_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {S.decimal_number('latitude')} AS lat, {S.decimal_number('longitude')} AS lon,
+                  {S.pad_lot_key('bbl')} AS bbl FROM service_requests)
+SELECT floor(lat * 100) / 100 AS cell_lat, floor(lon * 100) / 100 AS cell_lon, count(*) AS requests,
+       count(DISTINCT bbl) AS buildings
+FROM r WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+"""
+
+ZIP_BOROUGH_CONFLICTS_SQL = f"""
+WITH r AS (SELECT DISTINCT unique_key, {S.zip5('incident_zip')} AS zip5, {_NB} AS borough FROM service_requests)
+SELECT zip5, list_sort(list(DISTINCT borough)) AS boroughs, count(*) AS requests
+FROM r WHERE zip5 IS NOT NULL AND borough IS NOT NULL GROUP BY zip5 HAVING count(DISTINCT borough) >= 2
+"""
+
+_FIVE = ", ".join(f"'{b}'" for b in L.BOROUGHS)
+_REASONS = ", ".join(
+    [
+        f"CASE WHEN {_US_C} IS NULL THEN 'bad_created' END",
+        f"CASE WHEN closed_date IS NOT NULL AND {_US_D} IS NULL THEN 'bad_closed' END",
+        f"CASE WHEN {_US_D} < {_US_C} THEN 'closed_before_created' END",
+        f"CASE WHEN NOT coalesce({S.clean_borough('borough')} IN ({_FIVE}), false) THEN 'unknown_borough' END",
+        f"CASE WHEN NOT {S.known_type('complaint_type')} THEN 'unknown_type' END",
+    ]
+)
+COMPLAINT_QUARANTINE_SQL = f"""
+SELECT unique_key, reasons FROM (
+  SELECT unique_key, list_sort(list_filter([{_REASONS}], lambda x: x IS NOT NULL)) AS reasons FROM service_requests)
+WHERE len(reasons) > 0
+"""
