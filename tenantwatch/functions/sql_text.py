@@ -109,11 +109,11 @@ def resolution_days(created: str, closed: str) -> str:
 
 def json_object(p: str) -> str:
     """True when the text is valid JSON and an object."""
-    return f"coalesce(json_valid({p}) AND json_type({p}) = 'OBJECT', false)"
+    return f"(CASE WHEN coalesce(json_valid({p}), false) THEN json_type({p}) = 'OBJECT' ELSE false END)"
 
 
 def json_field(p: str, name: str) -> str:
-    return f"json_extract_string({p}, '$.\"{name}\"')"
+    return f"(CASE WHEN coalesce(json_valid({p}), false) THEN json_extract_string({p}, '$.\"{name}\"') END)"
 
 
 def distinct_requests(columns: str) -> str:

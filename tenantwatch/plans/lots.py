@@ -379,3 +379,19 @@ a AS (SELECT bbl, address FROM (SELECT {_PAD} AS bbl, address,
 SELECT r.rank, r.bbl, r.open_problems, r.complaints, a.address
 FROM r LEFT JOIN a ON r.bbl = a.bbl WHERE r.rank <= 100
 """
+
+OWNER_NETWORK_COMPONENTS_SQL = f"""
+WITH RECURSIVE nodes AS (SELECT DISTINCT {_PAD} AS node FROM tax_lots),
+hubs AS (
+  SELECT {_PAD} AS node, 'o:' || {S.collapsed_upper('ownername')} AS hub FROM tax_lots WHERE ownername IS NOT NULL
+  UNION
+  SELECT {_PAD} AS node, 'p:' || CAST(project_id AS VARCHAR) AS hub FROM affordable_buildings
+  WHERE bbl IS NOT NULL AND project_id IS NOT NULL AND {_PAD} IN (SELECT node FROM nodes)),
+edges AS (SELECT DISTINCT a.node AS src, b.node AS dst FROM hubs a JOIN hubs b ON a.hub = b.hub),
+reach(src, dst) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT reach.src, edges.dst FROM reach JOIN edges ON reach.dst = edges.src),
+comp AS (SELECT src AS node, min(dst) AS component FROM reach GROUP BY src)
+SELECT node AS bbl, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -225,3 +225,22 @@ def prestandardized_silver(spark: SparkSession, root: str, as_of: dt.date | str
     )
     std = materialize(req, "standardized-requests")
     return build_prestandardized_silver(std, insp, lot, tables.affordable_buildings(spark, root), as_of)
+
+
+# ------------------------------------------------------------ reference SQL
+
+SILVER_GOLD_PUBLISH_SQL = f"""
+SELECT 'silver' AS layer, count(*) AS rows, CAST({len(layers.L.SILVER_COLUMNS)} AS INTEGER) AS columns
+FROM ({layers.COMPLAINTS_SILVER_SQL})
+UNION ALL
+SELECT 'gold' AS layer, count(*) AS rows, CAST({len(layers.L.SILVER_COLUMNS) + 1} AS INTEGER) AS columns
+FROM ({layers.COMPLAINTS_GOLD_SQL})
+"""
+
+PUBLISH_CATALOG_TABLE_SQL = layers.COMPLAINTS_SILVER_SQL
+
+SILVER_INCREMENTAL_REFRESH_SQL = f"""
+SELECT 'silver' AS layer, count(*) AS rows FROM ({layers.COMPLAINTS_SILVER_SQL})
+UNION ALL
+SELECT 'gold' AS layer, count(*) AS rows FROM ({layers.COMPLAINTS_GOLD_SQL})
+"""
