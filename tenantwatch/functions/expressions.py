@@ -142,21 +142,20 @@ def parse_us_timestamp(c: ColumnOrName) -> Column:
     """Strict ``MM/dd/yyyy hh:mm:ss AM|PM`` text to a wall-clock ``timestamp_ntz``.
 
     Every field must have its full width, the hour must be 01-12 and the date
-    must exist; AM/PM may be in any case. Anything else is NULL.
+    must exist; AM/PM may be in any case. Anything else is NULL. One pattern
+    check validates the shape; the fields are then fixed-width substrings.
     """
     text = _col(c)
-    pattern = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AaPp][Mm])$"
+    pattern = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]$"
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    hour12 = part(4)
-    pm = F.upper(F.regexp_extract(text, pattern, 7)) == "PM"
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    valid = text.rlike(pattern) & hour12.between(1, 12) & (part(5) <= 59) & (part(6) <= 59)
+    pm = F.upper(F.substring(text, 21, 2)) == "PM"
+    hour24 = F.pmod(part(12, 2), F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), hour24, part(5), part(6)),
+        text.rlike(pattern),
+        F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour24, part(15, 2), part(18, 2)),
     )
 
 

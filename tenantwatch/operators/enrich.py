@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
-from tenantwatch.operators.joins import broadcast_if_small, hot_keys, skew_safe_left_join
+from tenantwatch.operators.joins import broadcast_if_small, hot_key_salts, skew_safe_left_join
 
 
 def validate_join(requests: DataFrame, problem_keys: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def prepare_lots(lots: DataFrame, dedupe: bool = False) -> DataFrame:
     return out.drop("raw_lot_bbl")
 
 
-def enrich_with_lots(df: DataFrame, lots: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def enrich_with_lots(df: DataFrame, lots: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
     """Left join of rows carrying a padded ``bbl`` to prepared lots on ``lot_bbl``.
 
     A miss leaves every lot column NULL. Rows without a lot key and rows of
@@ -89,9 +89,12 @@ def enrich_with_lots(df: DataFrame, lots: DataFrame, hot: DataFrame | None = Non
     return out.drop("lot_bbl")
 
 
-def lot_hot_keys(problems: DataFrame, **kwargs) -> DataFrame:
-    """Lot keys heavy enough to salt, estimated cheaply from the problems that carry them."""
-    return hot_keys(problems, X.pad_lot_key(F.col("bbl")), **kwargs)
+def lot_hot_keys(problems: DataFrame, **kwargs) -> dict[str, int]:
+    """Lot keys heavy enough to salt, with their salt counts, estimated from the problems that carry them.
+
+    A one-column scan and a partial aggregate; at most a few hundred keys come back.
+    """
+    return hot_key_salts(problems, X.pad_lot_key(F.col("bbl")), **kwargs)
 
 
 def attach_group_stats(df: DataFrame, stats: DataFrame, on: str | Iterable[str] = "borough") -> DataFrame:

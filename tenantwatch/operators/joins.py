@@ -11,7 +11,8 @@ Two problems make a plain shuffle join fall over at scale:
   copied once per salt, so no single task receives the whole key.
 
 Broadcasting is only used for sides whose size is known: either bounded by
-construction (a top-k list) or counted first by :func:`broadcast_if_small`.
+construction (the hot-key list, at most a few hundred keys, shipped as a
+literal map) or counted first by :func:`broadcast_if_small`.
 """
 
 from __future__ import annotations
@@ -71,22 +72,31 @@ def hot_keys(
     )
 
 
+def hot_key_salts(df: DataFrame, key: str | Column, **kwargs) -> dict[str, int]:
+    """The result of :func:`hot_keys` as a dict of key text to salt count.
+
+    The list holds at most ``max_keys`` entries by construction, so it is
+    small enough to collect and ship with the plan as a literal map.
+    """
+    return {str(r[0]): int(r[1]) for r in hot_keys(df, key, **kwargs).collect()}
+
+
 def skew_safe_left_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
     spread_by: list[str],
-    hot: DataFrame | None = None,
+    hot: dict[str, int] | None = None,
 ) -> DataFrame:
     """Left outer equi-join ``left.left_key = right.right_key`` that tolerates skew.
 
     ``spread_by`` are left columns whose hash spreads NULL-key rows and the
     rows of a hot key over tasks; any columns that vary between rows will
-    do. ``hot`` is a result of :func:`hot_keys` (keys and salt counts);
-    without it only NULL keys are spread. The helper columns are dropped, so
-    the result has the columns of ``left`` and ``right``, exactly as a plain
-    left join, with the same rows.
+    do. ``hot`` maps hot keys (as text) to their salt counts, as returned by
+    :func:`hot_key_salts`; without it only NULL keys are spread. The helper
+    columns are dropped, so the result has the columns of ``left`` and
+    ``right``, exactly as a plain left join, with the same rows.
     """
     spread = F.xxhash64(*[F.col(c) for c in spread_by])
     lk = F.col(left_key)
@@ -94,23 +104,15 @@ def skew_safe_left_join(
         _KEY, F.coalesce(lk.cast("string"), spread.cast("string"))
     )
     right_prepared = right.withColumn(_KEY, F.col(right_key).cast("string")).withColumn(_NULL, F.lit(False))
-    if hot is not None:
-        hot_b = F.broadcast(hot.select(_KEY, _SALTS))
-        left_prepared = (
-            left_prepared.join(hot_b, on=_KEY, how="left")
-            .withColumn(
-                _SALT,
-                F.when(F.col(_SALTS).isNotNull(), F.pmod(spread, F.col(_SALTS))).otherwise(F.lit(0)).cast("long"),
-            )
-            .drop(_SALTS)
+    if hot:
+        salt_map = F.create_map(*[x for k, n in sorted(hot.items()) for x in (F.lit(k), F.lit(int(n)))])
+        salts = F.try_element_at(salt_map, F.col(_KEY))
+        left_prepared = left_prepared.withColumn(
+            _SALT,
+            F.when(salts.isNotNull() & ~F.col(_NULL), F.pmod(spread, salts.cast("long"))).otherwise(F.lit(0)).cast("long"),
         )
-        right_prepared = (
-            right_prepared.join(hot_b, on=_KEY, how="left")
-            .withColumn(
-                _SALT,
-                F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(_SALTS), F.lit(1)).cast("long") - 1)),
-            )
-            .drop(_SALTS)
+        right_prepared = right_prepared.withColumn(
+            _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(salts, F.lit(1)).cast("long") - 1))
         )
     else:
         left_prepared = left_prepared.withColumn(_SALT, F.lit(0).cast("long"))

@@ -152,12 +152,14 @@ def sessionize(
     return joined.select(F.col("_id").alias(id_col), "session_key", "session_size")
 
 
-def _session_hot_keys(sessions: DataFrame, min_rows: int, rows_per_salt: int = 2_000_000) -> DataFrame:
+def _session_hot_keys(sessions: DataFrame, min_rows: int, rows_per_salt: int = 2_000_000) -> dict[str, int]:
     """Sessions big enough to salt in the join back, with their salt counts (at most 256 keys)."""
     salts = F.greatest(F.lit(1), F.least(F.lit(4096), F.ceil(F.col("_size") / F.lit(rows_per_salt)))).cast("int")
-    return (
+    rows = (
         sessions.where(F.col("_size") >= min_rows)
         .orderBy(F.desc("_size"))
         .limit(256)
-        .select(F.col("_rk").alias("__join_key"), salts.alias("__join_salts"))
+        .select(F.col("_rk"), salts.alias("_salts"))
+        .collect()
     )
+    return {r[0]: int(r[1]) for r in rows}
