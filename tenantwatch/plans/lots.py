@@ -14,6 +14,7 @@ from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
 from tenantwatch.functions import sql_text as S
+from tenantwatch.session import checkpoint_root
 
 
 def typed_lot_columns(lots: DataFrame) -> DataFrame:
@@ -218,15 +219,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     """Smallest node label of each node's component in a bipartite node-hub graph.
 
     ``edges`` has ``node`` and ``hub`` columns. A round moves the smallest
-    node label through the hubs: hub label = min over its nodes, node label
-    = min(own, min over its hubs). Hubs with one node are dropped first.
-    Rounds repeat until no label changes; ``max_rounds`` turns a graph
-    that needs more rounds into an error rather than a partial answer.
+    node label through the hubs (hub label = min over its nodes, node label
+    = min(own, min over its hubs)) and then jumps each label to its label's
+    label, which halves long chains. Labels only decrease and always name a
+    node of the same component, so the loop ends at each component's
+    smallest node. Hubs with one node are dropped first. Rounds repeat until
+    no label changes; ``max_rounds`` turns a graph that needs more rounds
+    into an error rather than a partial answer. Each round is checkpointed.
+    The label join can be skewed (a big component shares one label); the
+    adaptive skew-join split of the session handles it.
     """
-    spark = nodes.sparkSession
-    from tenantwatch.session import checkpoint_root
-
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     hub_sizes = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("_n"))
     edges = edges.join(hub_sizes.where(F.col("_n") > 1), "hub", "left_semi").cache()
     labels = nodes.select("node", F.col("node").alias("component"))
@@ -237,12 +240,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             raise RuntimeError(f"components did not converge within {max_rounds} rounds")
         hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("component").alias("_h"))
         proposed = edges.join(hub_label, "hub").groupBy("node").agg(F.min("_h").alias("_p"))
-        updated = labels.join(proposed, "node", "left").select(
+        step = labels.join(proposed, "node", "left").select(
             "node", F.least("component", F.coalesce("_p", "component")).alias("component"), F.col("component").alias("_old")
         )
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        jump = step.select(F.col("node").alias("_n2"), F.col("component").alias("_c2"))
+        step = step.join(jump, step["component"] == jump["_n2"], "left").select(
+            "node", F.least("component", F.coalesce("_c2", "component")).alias("component"), "_old"
+        )
+        step = step.checkpoint()
+        changed = step.where(F.col("component") != F.col("_old")).limit(1).count()
+        labels = step.drop("_old")
         if changed == 0:
             break
     edges.unpersist()

@@ -14,30 +14,41 @@ from tenantwatch.functions import sql_text as S
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, blanks (text that is empty or only white space) and distinct values per column.
 
-    All columns are profiled in one aggregate pass; the distinct counts are
-    exact and share one expansion of the rows.
+    The table is unpivoted into (column, value-as-text) pairs once; the first
+    aggregate counts each distinct value per column (combined map-side, so a
+    value repeated on every row costs one row per task), and the second
+    rolls those counts up per column. Text forms are exact and distinct per
+    value for the types of the raw tables, so the distinct counts are exact.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"n{i}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count(F.when(F.trim(F.regexp_replace(c, r"\s", " ")) == "", F.lit(1))).alias(f"b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    stacks = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(f"n{i}").alias("nulls"),
-            F.col(f"b{i}").cast("long").alias("blanks"),
-            F.col(f"d{i}").alias("distinct_values"),
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("i"),
+                    F.col(f"`{field.name}`").cast("string").alias("v"),
+                    F.lit(isinstance(field.dataType, T.StringType)).alias("text"),
+                )
+                for i, field in enumerate(df.schema.fields)
+            ]
         )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return wide.select("rows", F.explode(F.array(*stacks)).alias("_c")).select(
-        F.lit(table_name).alias("table_name"), "_c.column_name", "rows", "_c.nulls", "_c.blanks", "_c.distinct_values"
+    )
+    cells = df.select(pairs.alias("c")).select("c.i", "c.v", "c.text")
+    values = cells.groupBy("i", "v", "text").agg(F.count(F.lit(1)).alias("n"))
+    blank = F.col("text") & F.col("v").isNotNull() & (F.trim(F.regexp_replace("v", r"\s", " ")) == "")
+    per_column = values.groupBy("i").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
+        F.sum(F.when(blank, F.col("n")).otherwise(F.lit(0))).alias("blanks"),
+        F.count("v").alias("distinct_values"),
+    )
+    names = F.create_map(*[x for i, field in enumerate(df.schema.fields) for x in (F.lit(i), F.lit(field.name))])
+    return per_column.select(
+        F.lit(table_name).alias("table_name"),
+        names[F.col("i")].alias("column_name"),
+        F.col("rows").cast("long"),
+        F.col("nulls").cast("long"),
+        F.col("blanks").cast("long"),
+        F.col("distinct_values").cast("long"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,12 +32,15 @@ def build_session(app_name: str = "tenantwatch", master: str | None = None, **co
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local session) is a fresh temporary folder made and
+    On a cluster this setting must name storage every executor can reach;
+    if it is missing there, this raises rather than guess a folder. Only a
+    local session without the setting gets a fresh temporary folder,
     recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder for intermediate tables")
         root = tempfile.mkdtemp(prefix="tenantwatch-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -61,8 +63,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def fresh_local_dir(prefix: str) -> str:
-    """A new local folder; only for tests and local examples."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR"))

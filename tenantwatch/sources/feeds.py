@@ -49,9 +49,16 @@ RECORD_KEY_FIELD = {REQUEST_FEED: "unique_key", PROBLEM_FEED: "problem_id"}
 
 
 def is_json_object(payload: Column | str = "payload") -> Column:
-    """True when the text parses completely as JSON and is an object."""
+    """True when the text parses as a JSON object (truncated or non-object text is False)."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce(F.try_parse_json(p).isNotNull() & F.json_object_keys(p).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(p).isNotNull(), F.lit(False))
+
+
+def payload_fields(names: list[str], payload: Column | str = "payload") -> Column:
+    """Several top-level payload fields as a struct of text, read with one parse of the record."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return F.from_json(p, schema)
 
 
 def field(name: str, payload: Column | str = "payload") -> Column:
@@ -78,31 +85,28 @@ def record_key(feed: Column | str = "feed", payload: Column | str = "payload") -
 def payload_schema(records: DataFrame, payload: str = "payload") -> T.StructType:
     """The union of the payloads' keys as a schema of text fields; objects become structs of text.
 
-    Runs two small aggregates over the records; only key names come back.
+    One aggregate pass over the records: each (key, value) pair is grouped
+    by key, recording whether any value is an object and which keys those
+    objects carry. Only key names (the schema, a few dozen names) come back.
     """
+    p = F.col(payload)
     valid = records.where(is_json_object(payload))
-    keys = [r[0] for r in valid.select(F.explode(F.json_object_keys(payload)).alias("k")).distinct().collect()]
-    if not keys:
-        return T.StructType([])
-    flags = valid.agg(
-        *[
-            F.max(F.coalesce(F.ltrim(field(k, payload)).startswith("{"), F.lit(False)).cast("int")).alias(f"o{i}")
-            for i, k in enumerate(keys)
-        ]
-    ).first()
-    objects = [k for i, k in enumerate(keys) if flags[f"o{i}"] == 1]
-    nested: dict[str, list[str]] = {}
-    for k in objects:
-        sub = valid.select(F.explode(F.json_object_keys(field(k, payload))).alias("s")).distinct().collect()
-        nested[k] = sorted(r[0] for r in sub)
+    kv = valid.select(p.alias("_p"), F.explode(F.json_object_keys(p)).alias("k")).select(
+        "k", F.expr("get_json_object(_p, concat('$[\\'', k, '\\']'))").alias("v")
+    )
+    is_object = F.coalesce(F.ltrim("v").startswith("{"), F.lit(False))
+    info = kv.groupBy("k").agg(
+        F.max(is_object.cast("int")).alias("obj"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(is_object, F.json_object_keys("v"))))).alias("sub"),
+    ).collect()
     order = {k: i for i, k in enumerate(FEED_FIELD_ORDER)}
-    ordered = sorted(keys, key=lambda k: (order.get(k, len(order)), k))
     fields = []
-    for k in ordered:
-        if k in nested:
-            fields.append(T.StructField(k, T.StructType([T.StructField(s, T.StringType()) for s in nested[k]])))
+    for row in sorted(info, key=lambda r: (order.get(r["k"], len(order)), r["k"])):
+        if row["obj"] == 1:
+            sub = sorted(row["sub"] or [])
+            fields.append(T.StructField(row["k"], T.StructType([T.StructField(x, T.StringType()) for x in sub])))
         else:
-            fields.append(T.StructField(k, T.StringType()))
+            fields.append(T.StructField(row["k"], T.StringType()))
     return T.StructType(fields)
 
 
@@ -130,16 +134,27 @@ def request_versions(records: DataFrame) -> DataFrame:
     ``complaint_type``, ``borough``, ``created_at``, ``closed_at``,
     ``updated_at`` (ISO wall clock), ``fetched_at`` and the raw ``payload``.
     """
+    names = [
+        "unique_key",
+        "status",
+        "agency",
+        "complaint_type",
+        "borough",
+        "created_date",
+        "closed_date",
+        "resolution_action_updated_date",
+    ]
     req = records.where((F.col("feed") == REQUEST_FEED) & is_json_object("payload"))
-    out = req.select(
-        field("unique_key").try_cast("long").alias("unique_key"),
-        field("status").alias("status"),
-        field("agency").alias("agency"),
-        field("complaint_type").alias("complaint_type"),
-        field("borough").alias("borough"),
-        X.parse_iso_timestamp(field("created_date")).alias("created_at"),
-        X.parse_iso_timestamp(field("closed_date")).alias("closed_at"),
-        X.parse_iso_timestamp(field("resolution_action_updated_date")).alias("updated_at"),
+    parsed = req.select("fetched_at", "payload", payload_fields(names).alias("_f"))
+    out = parsed.select(
+        F.col("_f.unique_key").try_cast("long").alias("unique_key"),
+        F.col("_f.status").alias("status"),
+        F.col("_f.agency").alias("agency"),
+        F.col("_f.complaint_type").alias("complaint_type"),
+        F.col("_f.borough").alias("borough"),
+        X.parse_iso_timestamp(F.col("_f.created_date")).alias("created_at"),
+        X.parse_iso_timestamp(F.col("_f.closed_date")).alias("closed_at"),
+        X.parse_iso_timestamp(F.col("_f.resolution_action_updated_date")).alias("updated_at"),
         "fetched_at",
         "payload",
     )

@@ -19,8 +19,23 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table of ``root``; Spark prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """One raw table of ``root``; Spark prunes its columns and pushes filters into the scan.
+
+    A table stored in fewer file splits than the session has cores (a small
+    table in one or two row groups) is spread round-robin over all cores,
+    so parsing and joins do not run on one or two threads. Large tables
+    have far more splits than cores and are read as they are.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread_small_scan(df)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned to the default parallelism when it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def service_requests(spark: SparkSession, root: str) -> DataFrame:
