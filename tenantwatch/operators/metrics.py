@@ -101,27 +101,33 @@ def indicator_lookup(rollup: DataFrame, affordable: DataFrame | None, k: int = 5
     NULL boroughs stay in the table but will match no detail row.
     """
     r = rollup.withColumn("upper_borough", F.upper("borough"))
-    volume = r.groupBy("borough").agg(
-        F.sum("rows").alias("total_complaints"),
-        F.sum("validated").alias("validated_complaints"),
-    ).withColumn(
-        "validation_rate", F.col("validated_complaints").cast("double") / F.col("total_complaints")
+    # Every statistic is a window over the rollup itself, a table of a few
+    # hundred rows, so the lookup is one small job rather than a chain of joins.
+    by_borough = Window.partitionBy("borough")
+    by_upper = Window.partitionBy("upper_borough")
+    by_upper_category = Window.partitionBy("upper_borough", "complaint_category")
+    r = r.withColumns(
+        {
+            "total_complaints": F.sum("rows").over(by_borough),
+            "validated_complaints": F.sum("validated").over(by_borough),
+            "avg_resolution_time": F.sum("resolution_sum").over(by_upper) / F.sum("resolution_n").over(by_upper),
+            "avg_building_age": F.sum("age_sum").over(by_upper) / F.sum("age_n").over(by_upper),
+            "_count": F.sum("rows").over(by_upper_category),
+        }
     )
-    upper_stats = r.groupBy("upper_borough").agg(
-        (F.sum("resolution_sum") / F.sum("resolution_n")).alias("avg_resolution_time"),
-        (F.sum("age_sum") / F.sum("age_n")).alias("avg_building_age"),
-    )
-    counts = r.groupBy("upper_borough", "complaint_category").agg(F.sum("rows").alias("count"))
-    w = Window.partitionBy("upper_borough").orderBy(F.desc("count"), F.asc("complaint_category"))
-    top = counts.withColumn(
-        "top5_complaint_in_borough",
-        F.when(F.row_number().over(w) <= k, F.lit("Yes")).otherwise(F.lit("No")),
-    ).drop("count")
-    lookup = (
-        r.select("borough", "upper_borough", "complaint_category")
-        .join(volume, "borough", "left")
-        .join(upper_stats, "upper_borough", "left")
-        .join(top, ["upper_borough", "complaint_category"], "left")
+    # Spellings of one uppercased borough repeat a (borough, category) pair with
+    # the same count, so the dense rank is the category's position in that borough.
+    rank = F.dense_rank().over(Window.partitionBy("upper_borough").orderBy(F.desc("_count"), F.asc("complaint_category")))
+    lookup = r.select(
+        "borough",
+        "upper_borough",
+        "complaint_category",
+        "total_complaints",
+        "validated_complaints",
+        (F.col("validated_complaints").cast("double") / F.col("total_complaints")).alias("validation_rate"),
+        "avg_resolution_time",
+        "avg_building_age",
+        F.when(rank <= k, F.lit("Yes")).otherwise(F.lit("No")).alias("top5_complaint_in_borough"),
     )
     if affordable is not None:
         summary = affordable.withColumnRenamed("borough", "affordable_borough").withColumn(

@@ -225,7 +225,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     node of the same component, so the loop ends at each component's
     smallest node. Hubs with one node are dropped first. Rounds repeat until
     no label changes; ``max_rounds`` turns a graph that needs more rounds
-    into an error rather than a partial answer. Each round is checkpointed.
+    into an error rather than a partial answer. Each round's labels are
+    checkpointed: a round refers to the previous labels several times, so
+    without the cut the plan would grow with every round.
     The label join can be skewed (a big component shares one label); the
     adaptive skew-join split of the session handles it.
     """
@@ -238,16 +240,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-        hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("component").alias("_h"))
-        proposed = edges.join(hub_label, "hub").groupBy("node").agg(F.min("_h").alias("_p"))
-        step = labels.join(proposed, "node", "left").select(
-            "node", F.least("component", F.coalesce("_p", "component")).alias("component"), F.col("component").alias("_old")
-        )
-        jump = step.select(F.col("node").alias("_n2"), F.col("component").alias("_c2"))
-        step = step.join(jump, step["component"] == jump["_n2"], "left").select(
-            "node", F.least("component", F.coalesce("_c2", "component")).alias("component"), "_old"
-        )
-        step = step.checkpoint()
+        step = _propagate(edges, labels).checkpoint()
         changed = step.where(F.col("component") != F.col("_old")).limit(1).count()
         labels = step.drop("_old")
         if changed == 0:
@@ -256,6 +249,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     return labels
 
 
+def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: labels flow node -> hub -> node, then each label jumps to its label's label.
+
+    The previous label is kept as ``_old`` so the caller can tell whether anything changed.
+    """
+    hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("component").alias("_h"))
+    proposed = edges.join(hub_label, "hub").groupBy("node").agg(F.min("_h").alias("_p"))
+    step = labels.join(proposed, "node", "left").select(
+        "node", F.least("component", F.coalesce("_p", "component")).alias("component"), F.col("component").alias("_old")
+    )
+    jump = step.select(F.col("node").alias("_n2"), F.col("component").alias("_c2"))
+    return step.join(jump, step["component"] == jump["_n2"], "left").select(
+        "node", F.least("component", F.coalesce("_c2", "component")).alias("component"), "_old"
+    )
+
+
 def owner_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Owner-name spellings grouped by a normalized key, beyond case and spacing.
 

@@ -249,18 +249,44 @@ def complaint_spike_alert(spark: SparkSession, root: str, window_days: int = 28,
 def repeat_complaint_buildings(spark: SparkSession, root: str, days: int = 30, threshold: int = 5) -> DataFrame:
     """Lots with at least ``threshold`` requests inside some ``days``-day window, with the busiest window.
 
-    Requests are first counted per (lot, created time), so a building's
-    window scan runs over at most one row per distinct second, however many
-    requests it has.
+    Requests are first counted per (lot, created time). The count in
+    [t, t + span) is then the requests at or after t in t's own span-long
+    chunk of the timeline plus the requests of the next chunk before t +
+    span: a running sum inside each (lot, chunk), never a window over a
+    lot's whole history, so even the busiest building is split into one
+    task per chunk.
     """
     sr = tables.service_requests(spark, root)
     df = _parsed(sr, bbl=X.pad_lot_key("bbl")).where(F.col("bbl").isNotNull() & F.col("created").isNotNull())
-    per_time = df.groupBy("bbl", "created").agg(F.count(F.lit(1)).alias("_c")).withColumn(
-        "_t", epoch_micros(F.col("created"))
-    )
     span = days * 86_400 * 1_000_000
-    w = Window.partitionBy("bbl").orderBy("_t").rangeBetween(0, span - 1)
-    windows = per_time.withColumn("_in_window", F.sum("_c").over(w))
+    per_time = (
+        df.groupBy("bbl", "created")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_t", epoch_micros(F.col("created")))
+        .withColumn("_chunk", F.floor(F.col("_t") / F.lit(span)))
+    )
+    tail = Window.partitionBy("bbl", "_chunk").orderBy("_t").rowsBetween(0, Window.unboundedFollowing)
+    own = per_time.withColumn("_own", F.sum("_c").over(tail))
+    events = per_time.select("bbl", "_chunk", F.col("_t").alias("_pos"), F.lit(1).alias("_kind"), "_c", F.lit(None).cast("long").alias("_for"))
+    probes = per_time.select(
+        "bbl",
+        (F.col("_chunk") + 1).alias("_chunk"),
+        (F.col("_t") + F.lit(span)).alias("_pos"),
+        F.lit(0).alias("_kind"),
+        F.lit(0).cast("long").alias("_c"),
+        F.col("_t").alias("_for"),
+    )
+    # A probe sorts before an event at the same instant, so it counts events strictly before t + span.
+    upto = Window.partitionBy("bbl", "_chunk").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    spill = (
+        events.unionByName(probes)
+        .withColumn("_before", F.sum("_c").over(upto))
+        .where(F.col("_kind") == 0)
+        .select("bbl", F.col("_for").alias("_t"), F.col("_before").alias("_next"))
+    )
+    windows = own.join(spill, ["bbl", "_t"], "left").withColumn(
+        "_in_window", F.col("_own") + F.coalesce(F.col("_next"), F.lit(0))
+    )
     per_lot = windows.groupBy("bbl").agg(
         F.max("_in_window").alias("max_30d"),
         F.sum("_c").alias("total"),

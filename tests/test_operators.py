@@ -111,3 +111,34 @@ def test_epoch_free_of_zone(spark):
     df = spark.createDataFrame([("1970-01-02T00:00:00",)], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
     assert df.select(epoch_micros(F.col("t"))).first()[0] == 86_400 * 1_000_000
     assert math.isclose(86400.0, 86_400)
+
+
+def test_thirty_day_window_counts_at_exact_boundaries(spark, scratch):
+    import os
+
+    from tenantwatch import tables
+    from tenantwatch.plans import requests as R
+
+    base = dt.datetime(2024, 1, 1, 8, 0, 0)
+    # Made-up requests: lot A has events exactly 30 days apart and a burst; lot B is dense and crosses chunks.
+    times = {
+        "0000000001": [base, base + dt.timedelta(days=30), base + dt.timedelta(days=30), base + dt.timedelta(days=29, hours=23)]
+        + [base + dt.timedelta(days=45, minutes=i) for i in range(5)],
+        "0000000002": [base + dt.timedelta(hours=13 * i) for i in range(120)],
+    }
+    rows = []
+    key = 1
+    for bbl, ts in times.items():
+        for t in ts:
+            rows.append((key, t.strftime("%m/%d/%Y %I:%M:%S %p"), None, bbl))
+            key += 1
+    root = os.path.join(scratch, "t")
+    spark.createDataFrame(rows, "unique_key long, created_date string, closed_date string, bbl string").write.parquet(
+        tables.table_path(root, "service_requests")
+    )
+    got = {r["bbl"]: (r["max_30d"], r["window_start"], r["total"]) for r in R.repeat_complaint_buildings(spark, root).collect()}
+    for bbl, ts in times.items():
+        counts = [(sum(1 for u in ts if t <= u < t + dt.timedelta(days=30)), t) for t in ts]
+        best = max(c for c, _ in counts)
+        start = min(t for c, t in counts if c == best)
+        assert got[bbl] == (best, start, len(ts))
