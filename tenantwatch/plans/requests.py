@@ -378,17 +378,21 @@ def stratified_borough_sample(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of distinct requests drawn within each borough stratum.
 
+    Strata are the canonical boroughs (NULL is a stratum of its own); the
+    sampled rows carry the request's own borough text and created date.
     Each request is kept when a seeded hash of its key falls below the
     stratum's fraction, so the draw does not depend on partitioning or on
     task retries. ``fractions`` optionally gives a stratum its own rate.
     """
     sr = tables.service_requests(spark, root)
-    df = distinct_requests(sr, borough=X.normalized_borough("borough"), created_date=F.col("created_date"))
+    df = distinct_requests(
+        sr, stratum=X.normalized_borough("borough"), borough=F.col("borough"), created_date=F.col("created_date")
+    )
     rate = F.lit(fraction)
     if fractions:
         expr = None
         for stratum, f in fractions.items():
-            cond = F.col("borough").isNull() if stratum is None else F.col("borough") == stratum
+            cond = F.col("stratum").isNull() if stratum is None else F.col("stratum") == stratum
             expr = F.when(cond, F.lit(f)) if expr is None else expr.when(cond, F.lit(f))
         rate = expr.otherwise(rate)
     u = F.pmod(F.xxhash64(F.col("unique_key"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)

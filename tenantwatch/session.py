@@ -31,6 +31,23 @@ def build_session(app_name: str = "tenantwatch", master: str | None = None, **co
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of raw input.
+
+    The initial shuffle width gives each task about ``target_partition_bytes``
+    of input (never fewer than 200 tasks); adaptive execution then merges
+    small partitions and splits skewed ones, so the same settings hold from
+    test tables to a full history.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -71,7 +71,9 @@ def test_stratified_sample_is_reproducible_and_within_bounds(spark):
     keys = sorted(r[0] for r in first.select("unique_key").collect())
     assert keys == sorted(r[0] for r in again.select("unique_key").collect())
     assert len(keys) == len(set(keys))
-    kept = {r["borough"]: r["count"] for r in first.groupBy("borough").count().collect()}
+    from tenantwatch.functions import expressions as X
+
+    kept = {r["b"]: r["count"] for r in first.groupBy(X.normalized_borough("borough").alias("b")).count().collect()}
     strata = duckdb.connect().sql(
         f"""SELECT b, count(*) FROM (SELECT DISTINCT unique_key, {S.normalized_borough('borough')} AS b
             FROM read_parquet('{root}/service_requests.parquet')) GROUP BY b"""
@@ -81,6 +83,10 @@ def test_stratified_sample_is_reproducible_and_within_bounds(spark):
         assert abs(k - 0.01 * m) <= 3 * math.sqrt(0.01 * 0.99 * m) + 1
     other = {r[0] for r in R.stratified_borough_sample(spark, root, seed=8).select("unique_key").collect()}
     assert other != set(keys)
+    source = {(r[0], r[1], r[2]) for r in duckdb.connect().sql(
+        f"SELECT unique_key, borough, created_date FROM read_parquet('{root}/service_requests.parquet')"
+    ).fetchall()}
+    assert all(tuple(r) in source for r in first.collect())
 
 
 def test_affordable_summary_is_sorted(spark):

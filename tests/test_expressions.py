@@ -146,3 +146,10 @@ def test_building_age_and_labels(spark, ansi):
 def test_lagged_data_date():
     assert X.lagged_data_date("2024-03-15", 1) == dt.date(2024, 3, 14)
     assert X.lagged_data_date(dt.date(2024, 3, 1), 2) == dt.date(2024, 2, 28)
+
+
+def test_scale_conf_sizes_shuffles():
+    from tenantwatch.session import scale_conf
+
+    assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (128 * 1024**2))
