@@ -152,7 +152,8 @@ def build_gold(silver: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def read_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Service requests, problems, tax lots and affordable buildings of one input folder."""
     return (
         tables.service_requests(spark, root),
         tables.maintenance_problems(spark, root),
@@ -163,13 +164,13 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 
 def complaints_master(spark: SparkSession, root: str) -> DataFrame:
     """Classified, confirmed service requests with lot attributes (37 columns)."""
-    sr, mp, lots, _ = _inputs(spark, root)
+    sr, mp, lots, _ = read_inputs(spark, root)
     return build_master(sr, mp, lots)
 
 
 def complaints_silver(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Master rows with row metrics and per-borough indicators (39 columns)."""
-    sr, mp, lots, aff = _inputs(spark, root)
+    sr, mp, lots, aff = read_inputs(spark, root)
     master = materialize(build_master(sr, mp, lots), "master")
     return build_silver(master, aff, as_of)
 
@@ -181,14 +182,14 @@ def complaints_gold(spark: SparkSession, root: str, as_of: dt.date | str = DEFAU
 
 def silver_deduplicated(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Silver with one row per service request, at most one problem and one lot each."""
-    sr, mp, lots, aff = _inputs(spark, root)
+    sr, mp, lots, aff = read_inputs(spark, root)
     master = materialize(build_master(sr, mp, lots, dedupe=True), "master-dedupe")
     return build_silver(master, aff, as_of, combine_affordable=True)
 
 
 def silver_normalized(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Silver computed after normalizing borough and complaint-type text on every input."""
-    sr, mp, lots, aff = _inputs(spark, root)
+    sr, mp, lots, aff = read_inputs(spark, root)
     master = materialize(build_master(sr, mp, lots, normalize=True), "master-normalized")
     aff = aff.withColumn("borough", X.clean_borough("borough"))
     return build_silver(master, aff, as_of)
@@ -196,7 +197,7 @@ def silver_normalized(spark: SparkSession, root: str, as_of: dt.date | str = DEF
 
 def borough_category_rank(spark: SparkSession, root: str) -> DataFrame:
     """Categories ranked within each uppercased borough by master rows, with the top-five flag."""
-    sr, mp, lots, _ = _inputs(spark, root)
+    sr, mp, lots, _ = read_inputs(spark, root)
     counts = (
         build_master(sr, mp, lots)
         .groupBy(F.upper("borough").alias("borough"), "complaint_category")
@@ -214,7 +215,7 @@ def affordable_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def borough_indicators(spark: SparkSession, root: str) -> DataFrame:
     """One indicator row per canonical borough, spellings merged and repeated requests once."""
-    sr, mp, _, aff = _inputs(spark, root)
+    sr, mp, _, aff = read_inputs(spark, root)
     requests = (
         sr.select(
             "unique_key",

@@ -100,36 +100,73 @@ def published_sql(
 # ------------------------------------------------------------- refresh
 
 
-def input_fingerprint(spark: SparkSession, root: str) -> list[str]:
-    """The data files currently behind the four inputs, as a sorted list of paths."""
-    files: list[str] = []
-    for name in ("service_requests", "maintenance_problems", "tax_lots", "affordable_buildings"):
-        files.extend(tables.read_table(spark, root, name).inputFiles())
-    return sorted(files)
+REFRESH_INPUTS = ("service_requests", "maintenance_problems", "tax_lots", "affordable_buildings")
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """The data files currently behind each of the four inputs, as sorted lists of paths."""
+    return {name: sorted(tables.read_table(spark, root, name).inputFiles()) for name in REFRESH_INPUTS}
+
+
+def _affected_keys(spark: SparkSession, new_files: dict[str, list[str]], master: DataFrame) -> DataFrame:
+    """Request keys whose master rows may change: new requests, keys of new problems, requests on new lots."""
+    parts = []
+    if new_files["service_requests"]:
+        parts.append(spark.read.parquet(*new_files["service_requests"]).select("unique_key"))
+    if new_files["maintenance_problems"]:
+        mp = spark.read.parquet(*new_files["maintenance_problems"])
+        parts.append(mp.where(F.col("unique_key").isNotNull()).select("unique_key"))
+    if new_files["tax_lots"]:
+        lots = spark.read.parquet(*new_files["tax_lots"]).select(X.pad_lot_key("bbl").alias("bbl")).distinct()
+        parts.append(master.join(lots, "bbl", "left_semi").select("unique_key"))
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    return keys.distinct()
 
 
 def refresh_layers(spark: SparkSession, root: str, out_root: str, as_of: dt.date | str = layers.DEFAULT_AS_OF) -> int:
     """Brings Silver and Gold up to date with the inputs; returns the current version.
 
-    The inputs' files are recorded with each version. If they are unchanged
-    nothing runs. Otherwise a new version is computed from the full inputs,
-    so indicators of boroughs without new rows are refreshed as well, and it
-    becomes visible only when both layers are written. A refresh stopped
+    Each version records the input files it has processed and keeps its
+    Master rows. When the inputs only gained files, the refresh reads just
+    the new files to find the requests whose master rows can change (new
+    requests, keys of new problems, requests on new lots), recomputes Master
+    for those keys alone and keeps every other master row; the small
+    indicator lookup and both layers are then rebuilt from the new Master,
+    so boroughs without new rows get fresh indicators too. Any other change
+    to the inputs rebuilds Master from scratch. A version becomes visible
+    only when Master, Silver and Gold are all written, so a refresh stopped
     midway leaves the previous version current and is simply redone.
     """
     state = VersionedTable(spark, out_root)
     files = input_fingerprint(spark, root)
     current = state.current()
-    if current is not None:
-        note = json.loads(state.note(current) or "{}")
-        if note.get("inputs") == files and note.get("as_of") == str(as_of):
-            return current
+    note = json.loads(state.note(current) or "{}") if current is not None else {}
+    if note.get("inputs") == files and note.get("as_of") == str(as_of):
+        return current
+    sr, mp, lots, aff = layers.read_inputs(spark, root)
+    previous = note.get("inputs")
+    appended = previous is not None and all(set(previous.get(t, [])) <= set(files[t]) for t in REFRESH_INPUTS)
+    if appended:
+        master_prev = state.read("master", current)
+        new_files = {t: sorted(set(files[t]) - set(previous[t])) for t in REFRESH_INPUTS}
+        if any(new_files[t] for t in ("service_requests", "maintenance_problems", "tax_lots")):
+            keys = _affected_keys(spark, new_files, master_prev)
+            redone = layers.build_master(
+                sr.join(keys, "unique_key", "left_semi"), mp.join(keys, "unique_key", "left_semi"), lots
+            )
+            master = master_prev.join(keys, "unique_key", "left_anti").unionByName(redone)
+        else:
+            master = master_prev
+    else:
+        master = layers.build_master(sr, mp, lots)
     version = (current or 0) + 1
     base = state.version_path(version)
-    silver_path = f"{base}/silver"
-    storage.parquet_overwrite_sink(layers.complaints_silver(spark, root, as_of), silver_path)
-    gold = layers.build_gold(spark.read.parquet(silver_path))
-    storage.parquet_overwrite_sink(gold, f"{base}/gold")
+    storage.parquet_overwrite_sink(master, f"{base}/master")
+    written = spark.read.parquet(f"{base}/master")
+    storage.parquet_overwrite_sink(layers.build_silver(written, aff, as_of), f"{base}/silver")
+    storage.parquet_overwrite_sink(layers.build_gold(spark.read.parquet(f"{base}/silver")), f"{base}/gold")
     storage.write_marker(spark, f"{base}/{VersionedTable.MARKER}", json.dumps({"inputs": files, "as_of": str(as_of)}))
     return version
 
