@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwatch.operators.joins import skew_safe_left_join
+from tenantwatch.operators.joins import broadcast_if_small, skew_safe_left_join
 
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
@@ -69,7 +69,7 @@ def exact_percentiles(
         .where((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
         .select(*group_cols, "_q", "_b", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_offset"))
     )
-    # One row per (group, quantile): as small as the result, so it is broadcast onto the values.
+    # One row per (group, quantile): as small as the result; broadcast onto the values once counted.
     in_bucket = _join_null_safe(values, located, group_cols + ["_b"], "inner", broadcast_right=True)
     exact = in_bucket.groupBy(*group_cols, "_q", "_offset", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w2 = Window.partitionBy(*group_cols, "_q").orderBy("_v")
@@ -87,7 +87,7 @@ def _join_null_safe(
     """Join on ``keys`` where NULL keys match each other (a NULL group is a group)."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     if broadcast_right:
-        r = F.broadcast(r)
+        r = broadcast_if_small(r)
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))

@@ -183,7 +183,7 @@ def worst_buildings_open_problems(spark: SparkSession, root: str, k: int = 100)
         F.count(F.lit(1)).alias("open_problems"), F.count_distinct("complaint_id").alias("complaints")
     )
     ranked = _top(per_lot, [F.desc("open_problems"), F.desc("complaints"), F.asc("bbl")], k)
-    # The address lookup only needs the k ranked keys: a bounded, broadcast side.
+    # The address lookup only needs the k ranked keys: a side of at most k rows, broadcast.
     addresses = first_lot_per_key(tables.tax_lots(spark, root), "address")
     out = addresses.join(F.broadcast(ranked), "bbl", "right")
     return out.select("rank", "bbl", "open_problems", "complaints", "address")
