@@ -100,14 +100,18 @@ def build_master(
     return P.select_columns(enriched, L.MASTER_COLUMNS)
 
 
-def add_row_metrics(master: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """Resolution days, the lenient-int construction year and building age."""
+def add_row_metrics(master: DataFrame, as_of: dt.date | str | None, min_year: int | None = None) -> DataFrame:
+    """Resolution days, the lenient-int construction year and building age.
+
+    With ``min_year`` a construction year below it (a placeholder such as 0)
+    gives no building age instead of one of two thousand years.
+    """
     return master.withColumns(
         {
             "resolution_time": X.resolution_days("created_date_stand", "closed_date_stand"),
             "yearbuilt": X.lenient_int("yearbuilt"),
         }
-    ).withColumn("building_age", X.building_age("yearbuilt", as_of))
+    ).withColumn("building_age", X.building_age("yearbuilt", as_of, min_year=min_year))
 
 
 def build_silver(
@@ -115,6 +119,7 @@ def build_silver(
     affordable: DataFrame,
     as_of: dt.date | str | None = DEFAULT_AS_OF,
     combine_affordable: bool = False,
+    min_year: int | None = None,
 ) -> DataFrame:
     """The 39-column Silver table: master rows, row metrics and per-borough indicators.
 
@@ -123,7 +128,7 @@ def build_silver(
     ``combine_affordable`` the affordable spellings that uppercase alike form
     one summary, so no row is repeated.
     """
-    rows = add_row_metrics(master, as_of)
+    rows = add_row_metrics(master, as_of, min_year)
     rollup = M.borough_category_rollup(rows)
     if combine_affordable:
         summary = M.affordable_summary(affordable.withColumn("borough", F.upper("borough")))
@@ -140,11 +145,16 @@ def build_silver(
     return P.select_columns(silver, L.SILVER_COLUMNS)
 
 
-def build_gold(silver: DataFrame) -> DataFrame:
+def build_gold(silver: DataFrame, cast_measures: bool = False) -> DataFrame:
     """The 40-column Gold table: Silver with NULLs filled and the validation label.
 
-    Averages are those of Silver; the fill runs after them.
+    Averages are those of Silver; the fill runs after them. The seven lot
+    measures are text, which a numeric fill leaves alone; with
+    ``cast_measures`` they are read as numbers first (commas and words give
+    NULL) and so are filled with 0 as well.
     """
+    if cast_measures:
+        silver = silver.withColumns({c: X.decimal_number(c) for c in L.LOT_MEASURES})
     filled = P.fill_numeric(P.fill_categorical(silver))
     return filled.withColumn("validation_category", X.validation_label("validation"))
 

@@ -134,3 +134,14 @@ def test_master_ignores_the_request_lot_key(inputs):
     master = layers.build_master(sr.withColumn("bbl", sr["unique_key"].cast("string")), mp, lots)
     assert len(master.columns) == 37
     assert {r["unique_key"]: r["bbl"] for r in master.collect()}[3] is None
+
+
+def test_optional_corrections(inputs):
+    sr, mp, lots, aff = inputs
+    master = layers.build_master(sr, mp, lots)
+    silver = layers.build_silver(master, aff, as_of="2025-08-01", min_year=1800)
+    ages = {r["unique_key"]: r["building_age"] for r in silver.collect()}
+    assert ages[2] is None and ages[1] == 105 and ages[10] == 35
+    gold = {r["unique_key"]: r for r in layers.build_gold(silver, cast_measures=True).collect()}
+    assert gold[3]["lotarea"] == 0.0 and gold[1]["lotarea"] == 2500.0
+    assert dict(layers.build_gold(silver, cast_measures=True).dtypes)["lotarea"] == "double"
