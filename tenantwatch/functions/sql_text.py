@@ -115,7 +115,3 @@ def json_object(p: str) -> str:
 def json_field(p: str, name: str) -> str:
     return f"(CASE WHEN coalesce(json_valid({p}), false) THEN json_extract_string({p}, '$.\"{name}\"') END)"
 
-
-def distinct_requests(columns: str) -> str:
-    """One row per unique_key of service_requests with the given select list."""
-    return f"(SELECT DISTINCT ON (unique_key) unique_key, {columns} FROM service_requests ORDER BY unique_key)"

@@ -42,12 +42,6 @@ FEED_FIELD_ORDER: tuple[str, ...] = (
     "problem_status",
 )
 
-# Event-time field of each feed.
-EVENT_TIME_FIELD = {REQUEST_FEED: "created_date", PROBLEM_FEED: "received_date"}
-# Record-key field of each feed.
-RECORD_KEY_FIELD = {REQUEST_FEED: "unique_key", PROBLEM_FEED: "problem_id"}
-
-
 def is_json_object(payload: Column | str = "payload") -> Column:
     """True when the text parses as a JSON object (truncated or non-object text is False)."""
     p = F.col(payload) if isinstance(payload, str) else payload
@@ -76,12 +70,6 @@ def event_time(feed: Column | str = "feed", payload: Column | str = "payload") -
     )
 
 
-def record_key(feed: Column | str = "feed", payload: Column | str = "payload") -> Column:
-    """The record's key as text: ``unique_key`` for requests, ``problem_id`` for problems."""
-    f = F.col(feed) if isinstance(feed, str) else feed
-    return F.when(f == REQUEST_FEED, field("unique_key", payload)).when(f == PROBLEM_FEED, field("problem_id", payload))
-
-
 def payload_schema(records: DataFrame, payload: str = "payload") -> T.StructType:
     """The union of the payloads' keys as a schema of text fields; objects become structs of text.
 
