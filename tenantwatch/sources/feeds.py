@@ -2,7 +2,7 @@
 
 Each feed record carries one JSON object as text. Fields are read with
 built-in JSON expressions on the executors; only the set of key names (the
-schema, a few dozen names) ever reaches the driver.
+schema, a few dozen names) ever reaches the Spark driver.
 """
 
 from __future__ import annotations
