@@ -72,3 +72,25 @@ def test_lot_report_aggregates_before_joining(spark):
 def test_raw_tables_are_parquet_scans(spark):
     df = tables.service_requests(spark, data_dir("sf0.001")).select("unique_key")
     assert "ReadSchema: struct<unique_key:bigint>" in _plan(df)
+
+
+def test_hot_lots_are_salted_in_the_shuffle(spark):
+    from tenantwatch.functions import expressions as X
+    from tenantwatch.operators import columns as P
+    from tenantwatch.operators import enrich as J
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sr, mp, lt, _ = layers.read_inputs(spark, data_dir("sf0.01"))
+        hot = J.lot_hot_keys(mp, min_rows=100, rows_per_salt=50)
+        assert hot
+        validated = J.validate_join(layers.prepare_requests(sr), P.project_join_keys(mp)).withColumn("bbl", X.pad_lot_key("bbl"))
+        salted = J.enrich_with_lots(validated, J.prepare_lots(lt), hot=hot)
+        plan = _plan(salted)
+        assert "hashpartitioning(__join_key" in plan and "__join_salt" in plan.split("SortMergeJoin")[1].split("\n")[0]
+        assert salted.count() == layers.build_master(sr, mp, lt, salt_hot_lots=False).count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
