@@ -63,3 +63,24 @@ def test_normalized_silver_ignores_case_and_spaces(spark, scratch):
 def test_typed_requests_keys_are_unique(spark):
     df = requests.typed_requests(spark, data_dir("odd"))
     assert df.count() == df.select("unique_key").distinct().count()
+
+
+def test_owner_cluster_key_groups_spellings(spark):
+    from tenantwatch.plans import lots
+
+    # Made-up owner spellings of two owners, varying case, spacing, accents, punctuation and company form.
+    names = ["Yarrow Properties Co.", "YARROW  PROPERTIES", " yarrow properties, llc", "Yárrow Properties Inc", "Riverstone Partners Trust", "RIVERSTONE PARTNERS"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    keys = [r[0] for r in df.select(lots.owner_cluster_key(F.col("n"))).collect()]
+    assert len(set(keys[:4])) == 1 and len(set(keys[4:])) == 1 and keys[0] != keys[4]
+
+
+def test_owner_name_clusters_cover_every_spelling(spark):
+    from tenantwatch.plans import lots
+
+    root = data_dir("odd")
+    out = lots.owner_name_clusters(spark, root)
+    spellings = tables.tax_lots(spark, root).where(F.col("ownername").isNotNull()).select("ownername").distinct()
+    assert out.count() == spellings.count() == out.select("spelling").distinct().count()
+    total = out.groupBy("cluster_key").agg(F.first("cluster_lots").alias("c"), F.sum("lots").alias("s")).collect()
+    assert all(r["c"] == r["s"] for r in total)
