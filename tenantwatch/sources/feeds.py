@@ -74,8 +74,9 @@ def payload_schema(records: DataFrame, payload: str = "payload") -> T.StructType
     """The union of the payloads' keys as a schema of text fields; objects become structs of text.
 
     One aggregate pass over the records: each (key, value) pair is grouped
-    by key, recording whether any value is an object and which keys those
-    objects carry. Only key names (the schema, a few dozen names) come back.
+    by key, recording whether all its values are objects and which keys
+    those objects carry. Only key names (the schema, a few dozen names)
+    come back.
     """
     p = F.col(payload)
     valid = records.where(is_json_object(payload))
@@ -83,8 +84,9 @@ def payload_schema(records: DataFrame, payload: str = "payload") -> T.StructType
         "k", F.expr("get_json_object(_p, concat('$[\\'', k, '\\']'))").alias("v")
     )
     is_object = F.coalesce(F.ltrim("v").startswith("{"), F.lit(False))
+    # A key becomes a struct only when every non-null value is an object; otherwise it stays text.
     info = kv.groupBy("k").agg(
-        F.max(is_object.cast("int")).alias("obj"),
+        F.min(F.when(F.col("v").isNotNull(), is_object.cast("int"))).alias("obj"),
         F.array_distinct(F.flatten(F.collect_set(F.when(is_object, F.json_object_keys("v"))))).alias("sub"),
     ).collect()
     order = {k: i for i, k in enumerate(FEED_FIELD_ORDER)}

@@ -88,3 +88,17 @@ def test_name_cleaners(spark):
     assert P.lowercase_columns(df).columns == ["unique key", " year  built ", "a/b=c"]
     renamed = P.affix_columns(spark.createDataFrame([(1, 2)], ["bbl", "Latitude"]), ["bbl", "latitude", "landmark"], suffix="_pluto")
     assert renamed.columns == ["bbl_pluto", "latitude_pluto"]
+
+
+def test_payload_schema_keeps_mixed_values_as_text(spark):
+    from tenantwatch.sources import feeds as FD
+
+    # Made-up payloads: "loc" is an object in one record and plain text in another.
+    rows = [('{"a":"1","loc":{"x":"2"}}',), ('{"a":"2","loc":"corner"}',), ('{"a":"3","geo":{"y":"4"}}',), ('{"a":',)]
+    df = spark.createDataFrame(rows, "payload string")
+    schema = FD.payload_schema(df)
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    assert types == {"a": "string", "loc": "string", "geo": "struct<y:string>"}
+    parsed = FD.parse_records(df.withColumn("feed", F.lit("f")).withColumn("data_date", F.lit(None)).withColumn("fetched_at", F.lit(None)), schema)
+    # The truncated record is left out; the others keep their value as text.
+    assert sorted(r["loc"] or "" for r in parsed.collect()) == ["", "corner", '{"x":"2"}']
