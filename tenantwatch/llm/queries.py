@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantwatch.llm import neighbours, packing, sharding, token_files, warc
+from tenantwatch.llm import chat, decontamination, neighbours, ngram_join, packing, quality, sharding, token_files, toxicity, warc
 from tenantwatch.llm.tables import read, with_prefix_sums
 from tenantwatch.session import scratch_path
 
@@ -41,3 +41,57 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     warc.write_warc(read(spark, root, "pages"), path)
     return warc.read_warc(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of each document under links of 85 % equal four-word windows."""
+    return ngram_join.ngram_components(read(spark, root, "documents"), words=4, percent=85)
+
+
+def _learned_from(labels: DataFrame) -> DataFrame:
+    """The labels that models may learn from; the others, about a third, are held out."""
+    return labels.where(~_held_out())
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit(toxicity.labelled_sample(docs, _learned_from(labels), "toxic"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score of each document, with the number of offending spans."""
+    docs = read(spark, root, "documents")
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), toxicity_model(docs, read(spark, root, "labels")))
+    score = F.col("toxicity.score")
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        score.alias("score"),
+        (score >= toxicity.REJECT).cast("int").alias("predicted"),
+        F.size("toxicity.spans").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score of each document from its text and the record of its source and language."""
+    docs = read(spark, root, "documents")
+    scored = scored_quality(docs, read(spark, root, "labels"))
+    return scored.withColumns({"held_out": _held_out(), "predicted": (F.col("score") >= quality.REJECT).cast("int")})
+
+
+def scored_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    weights = quality.fit(toxicity.labelled_sample(docs, _learned_from(labels), "quality"))
+    return quality.hierarchical_quality(docs, weights, host=F.col("source"), path=F.col("lang"))
+
+
+def leaked_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Each benchmark question that a document holds, with the number of changed slots."""
+    return decontamination.leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def rotated_dialogues(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation from the side of each of its speakers."""
+    return chat.rotate_perspectives(read(spark, root, "conversations"))

@@ -32,7 +32,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFr
     total = placed.agg(F.max(F.col("_first") + F.col("size"))).first()[0] or 0
     targets = [total * i / shards for i in range(1, shards)]
     cuts = _cuts(placed, targets, slack * total / shards)
-    shard = sum((F.when(F.col("_first") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0)).cast("int")
+    shard = sum((F.when(F.col("_first") + F.col("size") / 2 >= cut, 1).otherwise(0) for cut in cuts), F.lit(0)).cast("int")
     placed = placed.withColumn("shard", shard)
     first_rows = placed.groupBy("shard").agg(F.min("_row").alias("_shard_row"))
     return placed.join(F.broadcast(first_rows), "shard").select(  # one row per shard
