@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantwatch.llm.tables import shuffle_width
+from tenantwatch.llm.tables import settings, shuffle_width
 from tenantwatch.llm.words import shingle_set
 from tenantwatch.plans.lots import connected_components
 from tenantwatch.session import materialize
@@ -28,6 +28,13 @@ TREE_ROWS = 2000  # sets in one tree; larger blocks are split
 ANCHORS = 16  # sets of a split block that every part of it also holds
 SEVERAL = -1  # stands for documents that are already known to share an n-gram
 
+# Spark then drops most texts of other documents with a small Bloom filter before it shuffles any text.
+EARLY_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1MB",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1TB",
+}
+
 
 def least_overlap(n, percent: int):
     """Shared n-grams that a set of ``n`` needs with any linked set."""
@@ -104,7 +111,8 @@ def ngram_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     sizes = materialize(_sized(docs, words, percent), "set-sizes")
     chosen = sizes.where("candidate").select("doc_id")
-    sets = materialize(_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), words), "sets")
+    with settings(docs.sparkSession, EARLY_FILTER):
+        sets = materialize(_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), words), "sets")
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     sets_once = materialize(
         sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id").select("doc_id", "n", "grams"), "distinct-sets"
@@ -201,7 +209,7 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """doc_id and block of every set that may have a link; linked sets have the same block."""
-    grams = sets.select("doc_id", F.explode("grams").alias("gram"))
+    grams = sets.select("doc_id", F.explode("grams").alias("gram")).repartition("gram")  # one shuffle for the count and the join
     shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("times"), F.min("doc_id").alias("hub")).where("times > 1")
     rare_first = grams.join(shared, "gram").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("times", "gram", "hub"))).alias("found"))
     # N-grams of one set only come first in the order and can't be shared.
