@@ -160,10 +160,13 @@ def parse_us_timestamp(c: ColumnOrName) -> Column:
 
 
 def parse_iso_timestamp(c: ColumnOrName) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss`` with an optional fraction to a wall-clock ``timestamp_ntz``; else NULL."""
-    text = _col(c)
+    """``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss`` and an optional fraction to a wall-clock ``timestamp_ntz``; else NULL.
+
+    A value that is a timestamp already stays as it is.
+    """
+    text = _col(c).cast("string")
     return F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"),
         text.try_cast("timestamp_ntz"),
     )
 

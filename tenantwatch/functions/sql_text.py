@@ -21,8 +21,8 @@ def us_timestamp(x: str) -> str:
 
 
 def iso_timestamp(x: str) -> str:
-    """yyyy-MM-ddTHH:mm:ss with optional fraction to TIMESTAMP, else NULL."""
-    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+    """yyyy-MM-dd, T or a space, HH:mm:ss with optional fraction to TIMESTAMP, else NULL."""
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
     return f"(CASE WHEN regexp_full_match({x}, '{pattern}') THEN try_cast(replace({x}, 'T', ' ') AS TIMESTAMP) END)"
 
 

@@ -20,13 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may have before a shuffle join is used instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Left rows per salt value for a hot key, and the most salts one key may get.
+from tenantwatch.session import materialize
+
+# Bytes of text that the rows of a broadcast side may hold before a shuffle join is used instead.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Left rows per salt value for a hot key, at least.
 DEFAULT_ROWS_PER_SALT = 2_000_000
-DEFAULT_MAX_SALTS = 4096
-# At most this many hot keys are salted; the list is broadcast.
-DEFAULT_MAX_HOT_KEYS = 256
 
 _KEY = "__join_key"
 _NULL = "__join_null"
@@ -34,16 +33,15 @@ _SALT = "__join_salt"
 _SALTS = "__join_salts"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when its rows hold at most ``max_bytes``, written out as text.
 
-    The table is cached and counted first, so the decision rests on its real
+    The table is written once and measured, so the decision rests on its real
     size; a larger table is returned without the hint and joins by shuffle.
     """
-    df = df.cache()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df = materialize(df, "lookup")
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def hot_keys(
@@ -51,32 +49,26 @@ def hot_keys(
     key: str | Column,
     min_rows: int = DEFAULT_ROWS_PER_SALT,
     rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-    max_salts: int = DEFAULT_MAX_SALTS,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Keys of ``df`` with at least ``min_rows`` rows and the number of salts each needs.
+    """Keys of ``df`` with more rows than one task should get, and the number of salts each needs.
 
-    The count is a partial-then-final aggregate, so it never moves a whole
-    key to one task, and the result is capped at the ``max_keys`` heaviest
-    keys so that it can always be broadcast. Keys beyond the cap still join
-    correctly, only unsalted.
+    A task should get an even share of all rows, or ``min_rows`` if that is
+    more. So there are never more hot keys than shuffle partitions. The
+    count is a partial-then-final aggregate, so it never moves a whole key to
+    one task.
     """
     k = F.col(key) if isinstance(key, str) else key
+    share = df.count() // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.select(k.alias(_KEY)).where(F.col(_KEY).isNotNull()).groupBy(_KEY).count()
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("count") / F.lit(rows_per_salt))).cast("int")
-    return (
-        counts.where(F.col("count") >= min_rows)
-        .orderBy(F.desc("count"), F.asc(_KEY))
-        .limit(max_keys)
-        .select(F.col(_KEY), F.greatest(salts, F.lit(1)).alias(_SALTS))
-    )
+    salts = F.ceil(F.col("count") / F.lit(rows_per_salt)).cast("int")
+    return counts.where(F.col("count") >= max(share, min_rows)).select(F.col(_KEY), F.greatest(salts, F.lit(1)).alias(_SALTS))
 
 
 def hot_key_salts(df: DataFrame, key: str | Column, **kwargs) -> dict[str, int]:
     """The result of :func:`hot_keys` as a dict of key text to salt count.
 
-    The list holds at most ``max_keys`` entries by construction, so it is
-    small enough to collect and ship with the plan as a literal map.
+    The list has at most one entry per shuffle partition, so it is small
+    enough to collect and ship with the plan as a literal map.
     """
     return {str(r[0]): int(r[1]) for r in hot_keys(df, key, **kwargs).collect()}
 

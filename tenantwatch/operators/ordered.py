@@ -153,13 +153,9 @@ def sessionize(
 
 
 def _session_hot_keys(sessions: DataFrame, min_rows: int, rows_per_salt: int = 2_000_000) -> dict[str, int]:
-    """Sessions big enough to salt in the join back, with their salt counts (at most 256 keys)."""
-    salts = F.greatest(F.lit(1), F.least(F.lit(4096), F.ceil(F.col("_size") / F.lit(rows_per_salt)))).cast("int")
-    rows = (
-        sessions.where(F.col("_size") >= min_rows)
-        .orderBy(F.desc("_size"))
-        .limit(256)
-        .select(F.col("_rk"), salts.alias("_salts"))
-        .collect()
-    )
+    """Sessions big enough to salt in the join back, with their salt counts; at most one per shuffle partition."""
+    total = sessions.agg(F.sum("_size")).first()[0] or 0
+    share = total // int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(rows_per_salt))).cast("int")
+    rows = sessions.where(F.col("_size") >= max(share, min_rows)).select(F.col("_rk"), salts.alias("_salts")).collect()
     return {r[0]: int(r[1]) for r in rows}

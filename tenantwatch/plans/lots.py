@@ -292,14 +292,20 @@ OWNER_SUFFIXES = ("LLC", "L L C", "INC", "INCORPORATED", "CORP", "CORPORATION",
 
 
 def owner_cluster_key(name) -> F.Column:
-    """Upper case, accents and punctuation removed, company-form words dropped, spaces collapsed."""
-    text = F.upper(F.trim(name))
+    """Upper case, accents and punctuation removed, company-form words dropped, spaces collapsed.
+
+    A name of company-form words or other scripts only keeps its upper-case
+    text, so that such owners stay apart.
+    """
+    plain = F.regexp_replace(F.upper(F.trim(name)), r"\s+", " ")
+    text = F.regexp_replace(plain, "['’]", "")
     text = F.translate(text, "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ", "AAAAAACEEEEIIIINOOOOOUUUUY")
     text = F.regexp_replace(text, r"[^A-Z0-9 ]", " ")
     text = F.regexp_replace(text, " +", " ")
     suffix = "|".join(OWNER_SUFFIXES)
     text = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f" ({suffix})(?= )", "")
-    return F.trim(F.regexp_replace(text, " +", " "))
+    key = F.trim(F.regexp_replace(text, " +", " "))
+    return F.when(key == "", plain).otherwise(key)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def published_sql(
     paths = write_layers(spark, root, out)
     storage.catalog_register(spark, paths["silver"], database, "silver")
     storage.catalog_register(spark, paths["gold"], database, "gold")
-    query = (sql or DEFAULT_PUBLISHED_SQL).format(database=database)
+    query = sql or DEFAULT_PUBLISHED_SQL.format(database=database)
     target = result_path or f"{out}/results"
     return storage.sql_over_published(spark, query, target, protected=paths.values())
 
@@ -103,9 +104,20 @@ def published_sql(
 REFRESH_INPUTS = ("service_requests", "maintenance_problems", "tax_lots", "affordable_buildings")
 
 
-def input_fingerprint(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """The data files currently behind each of the four inputs, as sorted lists of paths."""
-    return {name: sorted(tables.read_table(spark, root, name).inputFiles()) for name in REFRESH_INPUTS}
+def input_files(spark: SparkSession, root: str) -> DataFrame:
+    """The data files behind each of the four inputs, with their size and time of change: input, path, size, changed."""
+    parts = [
+        spark.read.parquet(tables.table_path(root, name))
+        .select(
+            F.lit(name).alias("input"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("changed"),
+        )
+        .distinct()
+        for name in REFRESH_INPUTS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _affected_keys(spark: SparkSession, new_files: dict[str, list[str]], master: DataFrame) -> DataFrame:
@@ -128,29 +140,31 @@ def _affected_keys(spark: SparkSession, new_files: dict[str, list[str]], master:
 def refresh_layers(spark: SparkSession, root: str, out_root: str, as_of: dt.date | str = layers.DEFAULT_AS_OF) -> int:
     """Brings Silver and Gold up to date with the inputs; returns the current version.
 
-    Each version records the input files it has processed and keeps its
-    Master rows. When the inputs only gained files, the refresh reads just
+    Each version has a table of the input files it has processed, with their
+    sizes and times of change, and keeps its Master rows. When the inputs only gained files, the refresh reads just
     the new files to find the requests whose master rows can change (new
     requests, keys of new problems, requests on new lots), recomputes Master
     for those keys alone and keeps every other master row; the small
     indicator lookup and both layers are then rebuilt from the new Master,
     so boroughs without new rows get fresh indicators too. Any other change
-    to the inputs rebuilds Master from scratch. A version becomes visible
+    to the inputs, also a file rewritten under its old name, rebuilds Master
+    from scratch. A version becomes visible
     only when Master, Silver and Gold are all written, so a refresh stopped
     midway leaves the previous version current and is simply redone.
     """
     state = VersionedTable(spark, out_root)
-    files = input_fingerprint(spark, root)
+    files = materialize(input_files(spark, root), "input-files")
     current = state.current()
     note = json.loads(state.note(current) or "{}") if current is not None else {}
-    if note.get("inputs") == files and note.get("as_of") == str(as_of):
+    previous = state.read("inputs", current) if current is not None else None
+    appended = previous is not None and previous.exceptAll(files).isEmpty()
+    added = files.exceptAll(previous).collect() if appended else []  # only the files of this refresh
+    if appended and not added and note.get("as_of") == str(as_of):
         return current
     sr, mp, lots, aff = layers.read_inputs(spark, root)
-    previous = note.get("inputs")
-    appended = previous is not None and all(set(previous.get(t, [])) <= set(files[t]) for t in REFRESH_INPUTS)
     if appended:
         master_prev = state.read("master", current)
-        new_files = {t: sorted(set(files[t]) - set(previous[t])) for t in REFRESH_INPUTS}
+        new_files = {t: sorted(r["path"] for r in added if r["input"] == t) for t in REFRESH_INPUTS}
         if any(new_files[t] for t in ("service_requests", "maintenance_problems", "tax_lots")):
             keys = _affected_keys(spark, new_files, master_prev)
             redone = layers.build_master(
@@ -167,7 +181,8 @@ def refresh_layers(spark: SparkSession, root: str, out_root: str, as_of: dt.date
     written = spark.read.parquet(f"{base}/master")
     storage.parquet_overwrite_sink(layers.build_silver(written, aff, as_of), f"{base}/silver")
     storage.parquet_overwrite_sink(layers.build_gold(spark.read.parquet(f"{base}/silver")), f"{base}/gold")
-    storage.write_marker(spark, f"{base}/{VersionedTable.MARKER}", json.dumps({"inputs": files, "as_of": str(as_of)}))
+    storage.parquet_overwrite_sink(files, f"{base}/inputs")
+    storage.write_marker(spark, f"{base}/{VersionedTable.MARKER}", json.dumps({"as_of": str(as_of)}))
     return version
 
 
@@ -240,7 +255,7 @@ def build_prestandardized_silver(
     validated = J.validate_join(req.withColumnRenamed("Unique_Key", "unique_key"), keys).withColumnRenamed(
         "unique_key", "Unique_Key"
     ).withColumn("bbl", X.pad_lot_key("bbl"))
-    enriched = J.enrich_with_lots(validated, lots.drop("bbl_standard"))
+    enriched = J.enrich_with_lots(validated, lots.drop("bbl_standard"), hot=J.lot_hot_keys(problems))
     rows = enriched.withColumns(
         {
             "resolution_time": X.resolution_days("created_date_stand", "closed_date_stand"),

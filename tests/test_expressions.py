@@ -60,8 +60,8 @@ def test_parse_us_timestamp(spark, ansi):
 
 
 def test_parse_iso_timestamp(spark, ansi):
-    values = ["2024-01-02T23:59:59.500", "2024-01-02T01:00:00", "2024-01-02 01:00:00", "2024-13-01T00:00:00", None]
-    expected = [dt.datetime(2024, 1, 2, 23, 59, 59, 500000), dt.datetime(2024, 1, 2, 1, 0), None, None, None]
+    values = ["2024-01-02T23:59:59.500", "2024-01-02T01:00:00", "2024-01-02 01:00:00", "2024-01-02x01:00:00", "2024-13-01T00:00:00", None]
+    expected = [dt.datetime(2024, 1, 2, 23, 59, 59, 500000), dt.datetime(2024, 1, 2, 1, 0), dt.datetime(2024, 1, 2, 1, 0), None, None, None]
     assert _apply(spark, X.parse_iso_timestamp, values) == expected
 
 

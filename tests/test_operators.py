@@ -38,8 +38,8 @@ def test_skew_safe_left_join_equals_plain_left_join(spark):
 
 def test_broadcast_if_small_keeps_rows(spark):
     df = spark.range(10)
-    assert broadcast_if_small(df, max_rows=5).count() == 10
-    assert broadcast_if_small(df, max_rows=50).count() == 10
+    assert broadcast_if_small(df, max_bytes=5).count() == 10
+    assert broadcast_if_small(df, max_bytes=500).count() == 10
 
 
 def _nearest_rank(values, num, den):
