@@ -85,7 +85,7 @@ class RangeCoder:
             x = np.where(real, self.frequency[ids] * (x >> BITS) + slot - self.start[ids], x)
             empty = x < LOW
             taken = np.cumsum(empty, axis=1)
-            word = stream[np.where(empty, at[:n, None] + taken - 1, -1)]
+            word = stream[np.minimum(at[:n, None] + taken - 1, len(stream) - 1)]  # used where a state is empty
             states[:n] = np.where(empty, x << WORD | word, x)
             at[:n] += taken[:, -1]
         if (states != LOW).any():
