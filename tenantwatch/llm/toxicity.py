@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantwatch.llm.crf import Chain
-from tenantwatch.llm.words import WordCache
+from tenantwatch.llm.words import WordCache, shingle_set
 
 SAMPLE = 2500  # documents of each label that a model is fitted on, at most
 TRAIN_WORDS = 1_000_000  # words of the sample that the random field is trained on, at most
 SAMPLE_BYTES = 50_000  # longer documents are left out of the sample, not of scoring
-DOUBT = 4.0  # a word counts as toxic once clearly more than this many documents speak for it
+DOUBT = 4.0  # a word counts as toxic once clearly more than this many documents speak for it,
+DOUBT_SHARE = 0.01  # and clearly more than this share of the toxic ones
+CLEAN_WEIGHT = 3.0  # a clean document against a toxic one, as samples hold fewer clean ones than the corpus
 ROUNDS = 30
 EDGES = ".,;:!?()[]{}\"'*#$%&|"
 REJECT = 0.7
@@ -73,17 +75,21 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     toxic documents far more often than in others; all other words are not.
     Without any toxic document every score is low.
     """
+    copies = [int(s[0]) if len(s := shingle_set(t, 2)) else 0 for t in sample["text"]]
+    sample = sample[~pd.Series(copies, index=sample.index, dtype="uint64").duplicated()]  # copies speak once
     texts, toxic = [t.split() for t in sample["text"]], sample["toxic"].to_numpy(bool)
     features = WordCache(word_features, 1_000_000)
     seen: list[Counter] = [Counter(), Counter()]
     for words, y in zip(texts, toxic):
         seen[int(y)].update({f for w in set(words) for f in features[w]})
     share = toxic.mean() if len(toxic) else 0.0
-    rate = {f: (n + DOUBT * share) / (n + seen[0][f] + DOUBT) for f, n in seen[1].items() if n > 1}
-    kept = {f: i for i, f in enumerate(sorted(f for f, r in rate.items() if r > max(0.35, 1.5 * share)))}
+    doubt = max(DOUBT, DOUBT_SHARE * toxic.sum())
+    clean = max(1.0, CLEAN_WEIGHT * share / max(1 - share, 0.01))
+    rate = {f: n / (n + clean * seen[0][f] + doubt) for f, n in seen[1].items() if n > 1}
+    kept = {f: i for i, f in enumerate(sorted(f for f, r in rate.items() if r > 0.35))}
     if not kept:
         return ToxicityModel({}, -10.0, Chain(), np.array([-4.0, 0.0, 0.0]))
-    is_toxic = WordCache(lambda w: max((rate.get(f, 0) for f in features[w]), default=0) > 0.6, 1_000_000)
+    is_toxic = WordCache(lambda w: max((rate.get(f, 0) for f in features[w]), default=0) > 0.55, 1_000_000)
     columns = WordCache(lambda w: [kept[f] for f in features[w] if f in kept], 1_000_000)
     enough = int(np.searchsorted(np.cumsum([len(w) for w in texts]), TRAIN_WORDS)) + 1
     texts = texts[:enough]
