@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 TREES = 10
 BITS = 48  # length of a hash string
 BLOCK_ROWS = 20_000  # vectors per sorted array, and queries searched against it at once
-SHARE = 0.7  # ascent goes on until this share of the array are candidates
+SHARE = 0.8  # ascent goes on until this share of the array are candidates
 
 
 class PrefixForest:
