@@ -21,6 +21,8 @@ from tenantwatch.llm.words import WordCache
 END_ID = 2  # appended to every document
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CUTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+$")
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
+LATIN_WORD = re.compile(f" ?[{LATIN}]+")
 MARKS = ".,!?;:%$#&*|"  # at the end of a word, these are encoded apart from its letters
 
 
@@ -49,10 +51,21 @@ class TextEncoder:
         model = self.tokenizer.model
         model._resize_cache(0)  # the caches here replace the library's small one
         self.tokenizer.model = model
+        self.merge = model.tokenize
+        self.alphabet = {ord(c): self._shown(c) for c in map(chr, range(256)) if c == " " or re.match(f"[{LATIN}]", c)}
         self.plain = WordCache(self._whole, cached)  # ids of the key
         self.spaced = WordCache(self._after_space, cached)  # ids of one space and the key; None if no cut is allowed there
 
+    def _shown(self, text: str) -> str:
+        """``text`` in the letters of the tokenizer's vocabulary."""
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
     def _whole(self, text: str) -> bytes:
+        """A word of Latin letters is a single piece, each letter written the same way everywhere, so it goes straight to the merges."""
+        if LATIN_WORD.fullmatch(text):
+            return array("I", [t.id for t in self.merge(text.translate(self.alphabet))]).tobytes()
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _after_space(self, piece: str) -> bytes | None:
