@@ -33,36 +33,48 @@ PLAIN, SLOT, NAME = 0, 1, 2
 def _template(word: str) -> tuple[int, int, int]:
     """(kind, hash as itself, hash in a template) of a word: numbers, quantities and units are slots, capitals may be names."""
     bare = word.strip(EDGES)
-    own = xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "surrogatepass"))
+    low = bare.lower()
+    own = xxhash.xxh3_64_intdigest(low.encode("utf-8", "surrogatepass"))
     kind, shown = PLAIN, None
-    quantity = QUANTITY.fullmatch(bare)
-    if NUMBER.fullmatch(bare):
-        kind, shown = SLOT, "<number>"
-    elif quantity and quantity[2].lower() in UNITS:
-        kind, shown = SLOT, "<quantity>"
-    elif bare.lower() in UNITS and len(bare) > 1:
+    if not bare.isalpha():  # letters alone are no number
+        quantity = QUANTITY.fullmatch(bare)
+        if NUMBER.fullmatch(bare):
+            kind, shown = SLOT, "<number>"
+        elif quantity and quantity[2].lower() in UNITS:
+            kind, shown = SLOT, "<quantity>"
+    if not shown and len(bare) > 1 and low in UNITS:
         kind, shown = SLOT, "<unit>"
-    elif bare[:1].isupper():
+    elif not shown and bare[:1].isupper():
         kind = NAME
     return kind, own, xxhash.xxh3_64_intdigest(shown) if shown else own
 
 
-NAME_HASH = np.uint64(xxhash.xxh3_64_intdigest("<name>"))
-WORD = np.dtype([("kind", "i8"), ("own", "u8"), ("shown", "u8"), ("ends", "?")])
+NOTES = np.uint64(7)  # the lowest bits of a packed word: its kind, and whether a sentence ends with it
+ENDS = np.uint64(4)
+NAME_HASH = np.uint64(xxhash.xxh3_64_intdigest("<name>")) & ~NOTES
+
+
+def _packed(word: str) -> int:
+    kind, _, shown = _template(word)
+    return shown & ~7 | (4 if word[-1] in ".!?:" else 0) | kind
 
 
 class Templates:
     """Canonical words of texts. A capital inside a sentence marks a name; at its start it may not."""
 
     def __init__(self):
-        self.words = WordCache(lambda w: (*_template(w), w[-1:] in ".!?:"))
+        self.packed = WordCache(_packed)
+        self.own = WordCache(lambda w: _template(w)[1])
 
-    def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(template hashes, own hashes, is a slot) of each word."""
-        words = self.words.array(text.split(), WORD)
-        starts = np.append(True, words["ends"][:-1])[: len(words)]
-        name = (words["kind"] == NAME) & ~starts
-        return np.where(name, NAME_HASH, words["shown"]), words["own"], name | (words["kind"] == SLOT)
+    def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(template hashes, is a slot) of each word."""
+        packed = self.packed.array(words, np.uint64)
+        notes = packed & NOTES
+        kind = notes & ~ENDS
+        name = kind == NAME
+        name[:1] = False
+        name[1:] &= notes[:-1] < ENDS
+        return np.where(name, NAME_HASH, packed & ~NOTES), name | (kind == SLOT)
 
 
 class Questions:
@@ -72,16 +84,27 @@ class Questions:
         read, rows = Templates(), []
         self.items: dict[int, tuple[np.ndarray, np.ndarray, int]] = {}
         for item, text in items:
-            shown, own, slot = read.read(text or "")
-            if len(shown) < LEAST_WORDS:
+            words = (text or "").split()
+            if len(words) < LEAST_WORDS:
                 continue
+            shown, slot = read.read(words)
             size = min(WINDOW, len(shown))
             hashes = window_hashes(shown, size)
-            self.items[item] = own, slot, len(hashes)
+            self.items[item] = read.own.array(words, np.uint64), slot, len(hashes)
             rows += [(h, size, item, i) for i, h in enumerate(hashes)]
         rows.sort()
         self.hashes = {n: np.array([r[0] for r in rows if r[1] == n], np.uint64) for n in {r[1] for r in rows}}
         self.places = {n: [r[2:] for r in rows if r[1] == n] for n in self.hashes}
+        self.marks = {n: self._marks(hashes) for n, hashes in self.hashes.items()}
+
+    @staticmethod
+    def _marks(hashes: np.ndarray) -> tuple[np.uint64, np.ndarray]:
+        """Which leading bits occur: most windows of a text are ruled out by one look at this table."""
+        bits = 8 + len(hashes).bit_length()
+        shift = np.uint64(64 - bits)
+        seen = np.zeros(1 << bits, bool)
+        seen[hashes >> shift] = True
+        return shift, seen
 
     def find(self, text: str, read: Templates) -> list[tuple[int, int, int]]:
         """(item_id, windows, changed) of each question in ``text``: changed counts slots that hold another value.
@@ -90,17 +113,19 @@ class Questions:
         own. Their slots must be consistent: one value of the question always
         stands for one value of the text, and the other way round.
         """
-        shown, own, slot = read.read(text)
+        words = text.split()
+        shown, slot = read.read(words)
         lines = defaultdict(set)
         for size, hashes in self.hashes.items():
+            shift, seen = self.marks[size]
             windows = window_hashes(shown, size)
-            if not len(windows) or not len(hashes):
-                continue
-            low = np.searchsorted(hashes, windows)
-            for at in np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows):
-                for k in range(low[at], np.searchsorted(hashes, windows[at], side="right")):
-                    item, place = self.places[size][k]
+            for at in np.flatnonzero(seen[windows >> shift]):
+                first, last = np.searchsorted(hashes, windows[at], "left"), np.searchsorted(hashes, windows[at], "right")
+                for item, place in self.places[size][first:last]:
                     lines[item, at - place].add((place, size))
+        if not lines:
+            return []
+        own = read.own.array(words, np.uint64)
         best: dict[int, tuple[int, int]] = {}
         for (item, shift), places in lines.items():
             values, slots, total = self.items[item]
