@@ -12,10 +12,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantwatch.llm.words import WordCache, window_hashes
+from tenantwatch.llm.words import WINDOW_MULTIPLIERS, WordCache, mixed
 
 WINDOW = 8  # words of a template window
-LEAST_WORDS = 4  # shorter questions say too little to be found
+TEMPLATE_WORDS = 4  # shorter questions are found by their exact words, as a template of them says too little
 LEAST_WINDOWS = 3  # windows of a question that a document must hold, or all if it has fewer
 BLOCK_BYTES = 32_000_000  # benchmark text that tasks hold at once
 
@@ -51,6 +51,7 @@ def _template(word: str) -> tuple[int, int, int]:
 
 NOTES = np.uint64(7)  # the lowest bits of a packed word: its kind, and whether a sentence ends with it
 ENDS = np.uint64(4)
+MULTIPLIER = np.uint64(WINDOW_MULTIPLIERS[0])
 NAME_HASH = np.uint64(xxhash.xxh3_64_intdigest("<name>")) & ~NOTES
 
 
@@ -60,41 +61,81 @@ def _packed(word: str) -> int:
 
 
 class Templates:
-    """Canonical words of texts. A capital inside a sentence marks a name; at its start it may not."""
+    """Canonical words of texts.
+
+    A capital inside a sentence marks a name. At the start of a sentence it may
+    or may not, and a question quoted inside a sentence starts with a capital
+    too, so each text is read both ways.
+    """
 
     def __init__(self):
         self.packed = WordCache(_packed)
         self.own = WordCache(lambda w: _template(w)[1])
 
     def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(template hashes, is a slot) of each word."""
+        """(template hashes, is surely a slot) of each word. In the second row of hashes, capitals at sentence starts are names too."""
         packed = self.packed.array(words, np.uint64)
         notes = packed & NOTES
         kind = notes & ~ENDS
-        name = kind == NAME
+        capital = kind == NAME
+        name = capital.copy()
         name[:1] = False
         name[1:] &= notes[:-1] < ENDS
-        return np.where(name, NAME_HASH, packed & ~NOTES), name | (kind == SLOT)
+        return np.where(np.stack([name, capital]), NAME_HASH, packed & ~NOTES), name | (kind == SLOT)
+
+
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash per run of ``size`` consecutive words of each row, made from the hashes of its halves."""
+    if size == 1:
+        return hashes
+    left, n = size // 2, hashes.shape[-1] - size + 1
+    if n <= 0:
+        return hashes[..., :0]
+    first = _runs(hashes, left)
+    second = first if size == 2 * left else _runs(hashes, size - left)
+    return mixed(first[..., :n] * MULTIPLIER + second[..., left : left + n])
+
+
+def _speaks(values: np.ndarray, found: np.ndarray, slots: np.ndarray, found_slots: np.ndarray) -> bool:
+    """Whether a window of a text with the template of a question's window is a sign of that question.
+
+    It is if half of its words are unchanged. Otherwise only sure slots may
+    differ, and two plain words must stand between them or the slots must be
+    consistent: one value of the question stands for one value of the text, and
+    the other way round.
+    """
+    same = values == found
+    if 2 * same.sum() >= len(same):
+        return True
+    both = slots & found_slots
+    if not (same | both).all():
+        return False
+    pairs = set(zip(values[both].tolist(), found[both].tolist()))
+    return (same & ~slots).sum() >= 2 or len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)
 
 
 class Questions:
-    """Template windows of a block of benchmark questions, sorted by hash."""
+    """Windows of a block of benchmark questions, sorted by hash: of templates, or of the words themselves for very short questions."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        read, rows = Templates(), []
-        self.items: dict[int, tuple[np.ndarray, np.ndarray, int]] = {}
+        read, rows = Templates(), defaultdict(set)
+        self.items: dict[int, list[tuple[np.ndarray, np.ndarray, int]]] = defaultdict(list)
         for item, text in items:
             words = (text or "").split()
-            if len(words) < LEAST_WORDS:
+            if not any(w.strip(EDGES) for w in words):
                 continue
             shown, slot = read.read(words)
-            size = min(WINDOW, len(shown))
-            hashes = window_hashes(shown, size)
-            self.items[item] = read.own.array(words, np.uint64), slot, len(hashes)
-            rows += [(h, size, item, i) for i, h in enumerate(hashes)]
-        rows.sort()
-        self.hashes = {n: np.array([r[0] for r in rows if r[1] == n], np.uint64) for n in {r[1] for r in rows}}
-        self.places = {n: [r[2:] for r in rows if r[1] == n] for n in self.hashes}
+            own = read.own.array(words, np.uint64)
+            size = min(WINDOW, len(words))
+            windows = _runs(own[None] if size < TEMPLATE_WORDS else shown, size)
+            variant = len(self.items[item])  # texts that share an item_id stay apart
+            self.items[item].append((own, slot, windows.shape[1]))
+            rows[size] |= {(h, item, variant, i) for row in windows.tolist() for i, h in enumerate(row)}
+        self.hashes, self.places = {}, {}
+        for size, found in rows.items():
+            ordered = sorted(found)
+            self.hashes[size] = np.array([r[0] for r in ordered], np.uint64)
+            self.places[size] = [r[1:] for r in ordered]
         self.marks = {n: self._marks(hashes) for n, hashes in self.hashes.items()}
 
     @staticmethod
@@ -110,32 +151,40 @@ class Questions:
         """(item_id, windows, changed) of each question in ``text``: changed counts slots that hold another value.
 
         Windows count together if they lie at one distance from the question's
-        own. Their slots must be consistent: one value of the question always
-        stands for one value of the text, and the other way round.
+        own. Their slots must be consistent over the whole question.
         """
         words = text.split()
         shown, slot = read.read(words)
+        own = read.own.array(words, np.uint64) if min(self.hashes, default=WINDOW) < TEMPLATE_WORDS else None
         lines = defaultdict(set)
         for size, hashes in self.hashes.items():
             shift, seen = self.marks[size]
-            windows = window_hashes(shown, size)
-            for at in np.flatnonzero(seen[windows >> shift]):
-                first, last = np.searchsorted(hashes, windows[at], "left"), np.searchsorted(hashes, windows[at], "right")
-                for item, place in self.places[size][first:last]:
-                    lines[item, at - place].add((place, size))
+            windows = _runs(own[None] if size < TEMPLATE_WORDS else shown, size)
+            row, at = np.nonzero(seen[windows >> shift])
+            if not len(at):
+                continue
+            wanted = windows[row, at]
+            first, last = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
+            for k in np.flatnonzero(first < last):
+                for item, variant, place in self.places[size][first[k] : last[k]]:
+                    lines[item, variant, int(at[k]) - place].add(place)
         if not lines:
             return []
-        own = read.own.array(words, np.uint64)
+        own = read.own.array(words, np.uint64) if own is None else own
         best: dict[int, tuple[int, int]] = {}
-        for (item, shift), places in lines.items():
-            values, slots, total = self.items[item]
-            if len(places) < min(LEAST_WINDOWS, total):
+        for (item, variant, shift), places in lines.items():
+            values, slots, total = self.items[item][variant]
+            least, size = min(LEAST_WINDOWS, total), min(WINDOW, len(values))
+            if len(places) < least:
                 continue
-            inside = sorted({i for place, size in places for i in range(place, place + size) if slots[i] and slot[i + shift]})
+            spans = [(slice(p, p + size), slice(p + shift, p + shift + size)) for p in places]
+            spans = [(a, b) for a, b in spans if _speaks(values[a], own[b], slots[a], slot[b])]
+            inside = sorted({i for p in places for i in range(p, p + size) if slots[i] and slot[i + shift]})
             pairs = {(values[i], own[i + shift]) for i in inside}
-            if len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs):
-                changed = sum(values[i] != own[i + shift] for i in inside)
-                best[item] = max(best.get(item, (0, 0)), (len(places), -changed))
+            consistent = len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)
+            if len(spans) >= least and consistent:
+                changed = len({a.start + int(i) for a, b in spans for i in np.flatnonzero(values[a] != own[b])})
+                best[item] = max(best.get(item, (0, -len(values))), (len(spans), -changed))
         return [(item, windows, -changed) for item, (windows, changed) in sorted(best.items())]
 
 

@@ -210,6 +210,19 @@ def test_changed_questions_are_found(spark):
     assert {r["doc_id"] for r in decontamination.without_leaks(table, bench).collect()} == {2, 3, 4, 5}
 
 
+def found_in(question, text):
+    return bool(decontamination.Questions([(1, question)]).find(text, decontamination.Templates()))
+
+
+def test_short_questions_are_found_inside_a_sentence():
+    for ask in ("Who wrote the old song", "How many legs does a healthy adult spider have", "Name two noble gases", "Define entropy", "Why?"):
+        assert found_in(ask, f"they asked {ask} and left") and found_in(ask, f"They left. {ask}"), ask
+        assert not found_in(ask, "they asked nothing of the kind and This is New York")
+    assert found_in("Anna has 5 apples", "we know Bert has 7 apples") and found_in("Anna has 5 apples", "So it is. Bert has 7 apples")
+    assert not found_in("Who is Anna Bell", "we know This is New York")
+    assert not found_in("...", "well ... no") and not found_in("Define entropy", "define the entropy")
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 300, "ann", None), (2, None, None, "?"), (3, 0, "system", "alone")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
