@@ -151,7 +151,7 @@ class Questions:
         """(item_id, windows, changed) of each question in ``text``: changed counts slots that hold another value.
 
         Windows count together if they lie at one distance from the question's
-        own. Their slots must be consistent over the whole question.
+        own. Each speaks for itself, so one odd slot doesn't hide the question.
         """
         words = text.split()
         shown, slot = read.read(words)
@@ -179,10 +179,7 @@ class Questions:
                 continue
             spans = [(slice(p, p + size), slice(p + shift, p + shift + size)) for p in places]
             spans = [(a, b) for a, b in spans if _speaks(values[a], own[b], slots[a], slot[b])]
-            inside = sorted({i for p in places for i in range(p, p + size) if slots[i] and slot[i + shift]})
-            pairs = {(values[i], own[i + shift]) for i in inside}
-            consistent = len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)
-            if len(spans) >= least and consistent:
+            if len(spans) >= least:
                 changed = len({a.start + int(i) for a, b in spans for i in np.flatnonzero(values[a] != own[b])})
                 best[item] = max(best.get(item, (0, -len(values))), (len(spans), -changed))
         return [(item, windows, -changed) for item, (windows, changed) in sorted(best.items())]

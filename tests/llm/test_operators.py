@@ -206,8 +206,8 @@ def test_changed_questions_are_found(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame([(1, ask), (2, None), (3, "too short"), (4, prose(6))], "item_id long, text string")
     found = {r["doc_id"]: (r["item_id"], r["changed_slots"]) for r in decontamination.leaks(table, bench).collect()}
-    assert found == {0: (1, 0), 1: (1, 6)}
-    assert {r["doc_id"] for r in decontamination.without_leaks(table, bench).collect()} == {2, 3, 4, 5}
+    assert found == {0: (1, 0), 1: (1, 6), 2: (1, 1)}
+    assert {r["doc_id"] for r in decontamination.without_leaks(table, bench).collect()} == {3, 4, 5}
 
 
 def found_in(question, text):
@@ -223,6 +223,14 @@ def test_short_questions_are_found_inside_a_sentence():
     assert not found_in("...", "well ... no") and not found_in("Define entropy", "define the entropy")
 
 
+def test_one_odd_slot_does_not_hide_a_question():
+    ask = "If you add 5 and 3 what is the sum"
+    assert found_in(ask, ask.replace("5", "4").replace("3", "4"))
+    twice = "If you add 5 and 5 what is the sum"
+    assert found_in(twice, twice.replace("5", "6", 1)) and found_in(twice, ask)
+    assert not found_in("1 1 2 2 3 3 4 4", "9 8 7 6 5 4 3 2")
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé"), (1, 2, "bob", "Hé"), (1, 300, "ann", None), (2, None, None, "?"), (3, 0, "system", "alone")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
