@@ -112,9 +112,8 @@ def filter_agency(spark: SparkSession, root: str, agency: str = IN.DEFAULT_AGENC
 
 
 def cap_daily_rows(spark: SparkSession, root: str, cap: int = IN.DEFAULT_CAP) -> DataFrame:
-    """Every daily slice of the year capped to its first ``cap`` records."""
-    runs = IN.lagged_run_dates(dt.date(2024, 1, 1), dt.date(2025, 1, 2))
-    return IN.ingest_slices(tables.feed_records(spark, root), runs, cap=cap)
+    """Every daily slice of the feeds capped to its first ``cap`` records."""
+    return IN.ingest_slices(tables.feed_records(spark, root), None, cap=cap)
 
 
 # ------------------------------------------------------------------- joins

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantwatch.operators import enrich
-from tenantwatch.plans import layers, lots, publish
+from tenantwatch.plans import layers, lots, publish, steps
 from tenantwatch.sources import ingest
 from tenantwatch.sources.storage import VersionedTable
 from tenantwatch.streaming import feeds as streams
@@ -46,6 +46,21 @@ def test_records_past_the_daily_cap_land_beside_the_slice(spark, scratch):
     assert [tuple(r) for r in ingest.overflow_counts(spark, scratch).collect()] == [("problem_feed", dt.date(2024, 3, 13), 200)]
 
 
+def test_every_year_is_capped(spark, scratch):
+    # Made-up feed records of several years, two a day.
+    days = ["0001-01-01", "2019-12-31", "2024-03-13", "2031-07-01", "9999-12-31"]
+    rows = [
+        (dt.datetime(2024, 3, 15), feed, dt.date(2024, 3, 14), json.dumps({key: str(i), time: f"{day}T00:00:0{i}", "agency": "HPD"}))
+        for feed, key, time in (("problem_feed", "problem_id", "received_date"), ("request_feed", "unique_key", "created_date"))
+        for day in days
+        for i in range(2)
+    ]
+    records = spark.createDataFrame(rows, "fetched_at timestamp_ntz, feed string, data_date date, payload string")
+    records.write.parquet(os.path.join(scratch, "feed_records.parquet"))
+    got = steps.cap_daily_rows(spark, scratch, cap=1).selectExpr("feed", "string(data_date) AS day", "record_key").collect()
+    assert sorted(map(tuple, got)) == [(feed, day, "0") for feed in ("problem_feed", "request_feed") for day in days]
+
+
 def test_new_checkpoint_may_not_meet_existing_state(spark, scratch):
     state = os.path.join(scratch, "state")
     VersionedTable(spark, state).write(1, {"rows": spark.range(1)})
