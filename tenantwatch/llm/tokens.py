@@ -47,7 +47,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are plain text
         model = self.tokenizer.model
         model._resize_cache(0)  # the caches here replace the library's small one
         self.tokenizer.model = model

@@ -8,11 +8,12 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from tenantwatch.llm import chat, decontamination, neighbours, ngram_join, packing, quality, sharding, token_files, toxicity, warc
 from tenantwatch.llm.crf import Chain
 from tenantwatch.llm.range_coder import RangeCoder, scaled_frequencies
-from tenantwatch.llm.tokens import TextEncoder, tokenizer_spec
+from tenantwatch.llm.tokens import tokenizer_spec
 
 R = random.Random(3)
 WORDS = ["".join(R.choices("aeiounrstlk", k=R.randint(2, 7))) for _ in range(3000)]
@@ -25,7 +26,7 @@ def prose(n):
 BASE = prose(300)
 TEXTS = [
     None, "", " \n\t", "one two", "one two", "One  TWO", "a b c d", prose(4000), BASE, BASE, BASE.upper(),
-    BASE + " more", BASE.replace(BASE.split()[150], "edited", 1), BASE + " " + prose(25), BASE + " " + prose(90),
+    BASE + " more", "one <|endoftext|> two", BASE.replace(BASE.split()[150], "edited", 1), BASE + " " + prose(25), BASE + " " + prose(90),
     *(prose(R.randint(1, 400)) for _ in range(25)),
 ]
 
@@ -43,7 +44,7 @@ def no_docs(docs):
 
 def test_packing_keeps_every_id_in_few_sequences(docs, no_docs):
     rows = packing.pack_documents(docs, capacity=256).toPandas()
-    encode = TextEncoder(tokenizer_spec("byte_bpe_50k.json")).tokenizer.encode
+    encode = Tokenizer.from_str(tokenizer_spec("byte_bpe_50k.json")).encode
     for i, t in enumerate(TEXTS):
         ids = np.array(encode(t or "", add_special_tokens=False).ids + [2], "<u4")
         own = rows[rows["doc_id"] == 3 * i].sort_values("piece")
@@ -100,7 +101,7 @@ def test_range_coder_round_trip():
 def test_token_files_round_trip(spark, docs, no_docs, scratch):
     token_files.write_token_files(docs, f"{scratch}/a", "word_bpe_49k.json")
     got = {r["doc_id"]: r["ids"] for r in token_files.read_token_files(spark, f"{scratch}/a").collect()}
-    encode = TextEncoder(tokenizer_spec("word_bpe_49k.json")).tokenizer.encode
+    encode = Tokenizer.from_str(tokenizer_spec("word_bpe_49k.json")).encode
     assert got == {3 * i: encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(TEXTS)}
     token_files.write_token_files(no_docs, f"{scratch}/b", "word_bpe_49k.json")
     assert token_files.read_token_files(spark, f"{scratch}/b").count() == 0
