@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantwatch.llm import chat, decontamination, neighbours, ngram_join, packing, quality, sharding, token_files, toxicity, warc
+from tenantwatch.llm import (
+    chat, credentials, decontamination, dialogue_repair, hard_negative_mining, neighbours, ngram_join, packing, quality, sharding,
+    token_files, toxicity, warc,
+)
 from tenantwatch.llm.tables import read, with_prefix_sums
 from tenantwatch.session import scratch_path
 
@@ -95,3 +98,32 @@ def leaked_questions(spark: SparkSession, root: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation from the side of each of its speakers."""
     return chat.rotate_perspectives(read(spark, root, "conversations"))
+
+
+EMPTY_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
+
+def repaired_dialogues(turns: DataFrame, dialogues: DataFrame) -> DataFrame:
+    """Faults and repairs of each conv_id of ``dialogues``, with a digest of the repaired text; ``turns`` may lack some of them."""
+    repaired = dialogue_repair.repair_dialogues(turns)
+    found = repaired.audits.join(dialogue_repair.dialogue_digests(repaired.turns), "conv_id", "left")
+    rows = dialogues.distinct().join(found, "conv_id", "left")
+    counts = (F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost"))
+    text = {"audit": "", "sha256": EMPTY_SHA256}
+    audit, digest = (F.coalesce(F.col(c), F.lit(default)) for c, default in text.items())
+    return rows.select("conv_id", *counts, audit.alias("audit"), digest.alias("repaired_sha256"))
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each positive of each vector whose id is divisible by 100."""
+    return hard_negative_mining.mine_hard_negatives(vectors, "vec_id % 100 = 0")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of each document: counts of the known forms, a digest of their places, and the places of all."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    rows = credentials.with_secrets(docs, credentials.common_words())
+    known = F.filter("secrets", lambda s: s["kind"] != "guess")
+    counts = (F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex"))
+    digest = F.sha2(credentials.spans_text(known), 256)
+    return rows.select("doc_id", *counts, digest.alias("base_sha256"), credentials.spans_text(F.col("secrets")).alias("spans"))
