@@ -124,6 +124,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     rows = credentials.with_secrets(docs, credentials.common_words())
     known = F.filter("secrets", lambda s: s["kind"] != "guess")
-    counts = (F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex"))
+    others = {kind: F.size(F.array_remove("secrets.kind", kind)) for kind in ("assign", "access", "hex")}
+    counts = ((F.size("secrets") - n).cast("long").alias(f"n_{kind}") for kind, n in others.items())
     digest = F.sha2(credentials.spans_text(known), 256)
     return rows.select("doc_id", *counts, digest.alias("base_sha256"), credentials.spans_text(F.col("secrets")).alias("spans"))
