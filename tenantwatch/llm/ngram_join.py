@@ -110,9 +110,9 @@ def ngram_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     windows. component_id is the smallest doc_id reachable over links.
     """
     sizes = materialize(_sized(docs, words, percent), "set-sizes")
-    chosen = sizes.where("candidate").select("doc_id")
+    chosen = sizes.where("candidate >= 1").select("doc_id")  # Spark builds no Bloom filter from a bare boolean
     with settings(docs.sparkSession, EARLY_FILTER):
-        sets = materialize(_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), words), "sets")
+        sets = materialize(_sets(_texts_of(docs, chosen), words), "sets")
     classes = sets.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     sets_once = materialize(
         sets.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id").select("doc_id", "n", "grams"), "distinct-sets"
@@ -126,6 +126,10 @@ def ngram_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
 
 
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """doc_id and smallest connected doc_id of every document that ``links`` (a, b) names."""
     both = links.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(links.select("b", "b")).distinct()
@@ -135,7 +139,7 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _sized(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n (size of the set) and candidate: false only if the document has no link.
+    """doc_id, n (size of the set) and candidate: 0 only if the document has no link, else 1.
 
     If sets x and y link, and m(x) is the number of n-grams that x may lack in y
     plus one, their 2 m - 1 smallest hashes have min(m(x), m(y)) in common.
@@ -185,7 +189,7 @@ def _sized(docs: DataFrame, words: int, percent: int) -> DataFrame:
     seen = sent.groupBy("bucket").applyInPandas(count, "doc_id long, n long, seen long")
     smallest = _least(F.col("n"), percent)
     return seen.groupBy("doc_id").agg(F.max("n").alias("n"), F.sum("seen").alias("seen")).select(
-        "doc_id", "n", ((F.col("n") > 0) & (F.col("seen") >= smallest - _least(smallest, percent) + 1)).alias("candidate")
+        "doc_id", "n", ((F.col("n") > 0) & (F.col("seen") >= smallest - _least(smallest, percent) + 1)).cast("int").alias("candidate")
     )
 
 
