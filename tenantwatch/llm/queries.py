@@ -10,7 +10,7 @@ from tenantwatch.llm import (
     token_files, toxicity, warc,
 )
 from tenantwatch.llm.tables import read, with_prefix_sums
-from tenantwatch.session import scratch_path
+from tenantwatch.session import materialize, scratch_path
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as compressed token files and reports what reads back from them."""
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(read(spark, root, "documents"), path, "word_bpe_49k.json")
-    found = token_files.read_token_files(spark, path, digest=True)
+    found = materialize(token_files.read_token_files(spark, path, digest=True), "token-digests")
     return with_prefix_sums(found, ["doc_id"], {"start": F.col("n_tokens")}).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

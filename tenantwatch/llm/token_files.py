@@ -63,9 +63,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, folder: str |
             for at in range(0, len(batch), ROWS):
                 yield _coded(coder, batch.iloc[at : at + ROWS])
 
-    coded = ids.mapInPandas(code, FILE_ROW)
-    ordered = coded.repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id")
-    ordered.write.parquet(f"{path}/documents")
+    # Ordered before they are coded: to find the ranges, Spark computes a part of its input twice.
+    ordered = ids.repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInPandas(code, FILE_ROW).write.parquet(f"{path}/documents")
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
