@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tenantwatch.llm.crf import Chain
 from tenantwatch.llm.words import WordCache, shingle_set
 
-SAMPLE = 2500  # documents of each label that a model is fitted on, at most
-TRAIN_WORDS = 1_000_000  # words of the sample that the random field is trained on, at most
-SAMPLE_BYTES = 50_000  # longer documents are left out of the sample, not of scoring
+SAMPLE = 1500  # documents of each label that a model is fitted on, at most
+SAMPLE_WINDOW = 20_000  # characters; of a longer text, a window at a random place stands for it in the sample
+PART_WORDS = 200_000  # that training works on at once
 DOUBT = 4.0  # a word counts as toxic once clearly more than this many documents speak for it,
 DOUBT_SHARE = 0.01  # and clearly more than this share of the toxic ones
 CLEAN_WEIGHT = 3.0  # a clean document against a toxic one, as samples hold fewer clean ones than the corpus
-ROUNDS = 30
+ROUNDS = 20
 EDGES = ".,;:!?()[]{}\"'*#$%&|"
 REJECT = 0.7
 
@@ -36,9 +36,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("_y"))
     order = F.xxhash64("doc_id", F.lit("sample"))
     parts = [known.where(F.col("_y") == y).orderBy(order, "doc_id").limit(rows) for y in (0, 1)]
-    texts = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
     found = texts.join(F.broadcast(parts[0].union(parts[1])), "doc_id").orderBy("doc_id")  # 2 * rows ids at most
-    return found.select("text", F.col("_y").alias(label)).toPandas()
+    start = F.pmod(order, F.greatest(F.length("text") - SAMPLE_WINDOW, F.lit(0)) + 1) + 1
+    return found.select(F.substring("text", start.cast("int"), F.lit(SAMPLE_WINDOW)).alias("text"), F.col("_y").alias(label)).toPandas()
+
+
+def without_copies(texts: list[str], percent: int = 80) -> list[int]:
+    """Places of the texts that share less than ``percent`` of their five-word windows with each earlier one kept."""
+    kept, sets, holders = [], {}, defaultdict(list)
+    for i, text in enumerate(texts):
+        own = shingle_set(text, 5)
+        least = own[:4].tolist()  # near copies have some of their smallest hashes in common
+        others = {k for h in least for k in holders[h]}
+        if any(100 * (both := len(np.intersect1d(own, sets[k], assume_unique=True))) >= percent * (len(own) + len(sets[k]) - both) for k in others):
+            continue
+        kept.append(i)
+        sets[i] = own
+        for h in least:
+            holders[h].append(i)
+    return kept
 
 
 class ToxicityModel:
@@ -68,58 +85,98 @@ def evidence(marginals: np.ndarray) -> np.ndarray:
     return np.array([1.0, marginals.max(initial=0.0), np.log1p(marginals.sum())])
 
 
+class _Vocabulary:
+    """Texts as arrays of word numbers, and the features of each word in one flat array."""
+
+    def __init__(self, texts: list[str]):
+        words: dict[str, int] = {}
+        self.texts = [np.array([words.setdefault(w, len(words)) for w in t.split()], np.int32) for t in texts]
+        self.names: dict[str, int] = {}
+        owned = [[self.names.setdefault(f, len(self.names)) for f in word_features(w)] for w in words]
+        self.sizes = np.array([len(o) for o in owned], np.int64)
+        self.features = np.fromiter((f for o in owned for f in o), np.int32)
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Forgets the features that ``kept`` (by feature) doesn't mark."""
+        held = kept[self.features]
+        self.sizes = np.bincount(self.owners()[held], minlength=len(self.sizes))
+        self.features = self.features[held]
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``words``, feature) of each feature of each word."""
+        sizes, first = self.sizes[words], (np.cumsum(self.sizes) - self.sizes)[words]
+        at = np.repeat(np.arange(len(words)), sizes)
+        return at, self.features[np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)]
+
+
 def fit(sample: pd.DataFrame) -> ToxicityModel:
     """Labels the words of the sample, then trains the random field on them and the line on the document labels.
 
     A word of a toxic document is labelled toxic if its features occur in
     toxic documents far more often than in others; all other words are not.
-    Without any toxic document every score is low.
+    Without any toxic document every score is low. Copies speak once.
     """
-    copies = [int(s[0]) if len(s := shingle_set(t, 2)) else 0 for t in sample["text"]]
-    sample = sample[~pd.Series(copies, index=sample.index, dtype="uint64").duplicated()]  # copies speak once
-    texts, toxic = [t.split() for t in sample["text"]], sample["toxic"].to_numpy(bool)
-    features = WordCache(word_features, 1_000_000)
-    seen: list[Counter] = [Counter(), Counter()]
-    for words, y in zip(texts, toxic):
-        seen[int(y)].update({f for w in set(words) for f in features[w]})
+    sample = sample.iloc[without_copies(sample["text"].tolist())]
+    known, toxic = _Vocabulary(sample["text"].tolist()), sample["toxic"].to_numpy(bool)
+    seen = np.zeros((2, len(known.names)))
+    for words, y in zip(known.texts, toxic):
+        seen[int(y), np.unique(known.of(np.unique(words))[1])] += 1
     share = toxic.mean() if len(toxic) else 0.0
     doubt = max(DOUBT, DOUBT_SHARE * toxic.sum())
     clean = max(1.0, CLEAN_WEIGHT * share / max(1 - share, 0.01))
-    rate = {f: n / (n + clean * seen[0][f] + doubt) for f, n in seen[1].items() if n > 1}
-    kept = {f: i for i, f in enumerate(sorted(f for f, r in rate.items() if r > 0.35))}
-    if not kept:
+    rate = np.where(seen[1] > 1, seen[1] / (seen[1] + clean * seen[0] + doubt), 0)
+    kept = rate > 0.35
+    if not kept.any():
         return ToxicityModel({}, -10.0, Chain(), np.array([-4.0, 0.0, 0.0]))
-    is_toxic = WordCache(lambda w: max((rate.get(f, 0) for f in features[w]), default=0) > 0.55, 1_000_000)
-    columns = WordCache(lambda w: [kept[f] for f in features[w] if f in kept], 1_000_000)
-    enough = int(np.searchsorted(np.cumsum([len(w) for w in texts]), TRAIN_WORDS)) + 1
-    texts = texts[:enough]
-    y = np.concatenate([is_toxic.array(w, bool) & t for w, t in zip(texts, toxic) if w])
-    first = np.concatenate([np.arange(len(w)) == 0 for w in texts if w])
-    owned = [(i, c) for i, w in enumerate(w for words in texts for w in words) for c in columns[w]]
-    at, column = np.array(owned, np.int64).reshape(-1, 2).T
-    weights, chain = _train(y, first, at, column, len(kept))
-    model = ToxicityModel({f: float(weights[i]) for f, i in kept.items()}, float(weights[-1]), chain, np.zeros(3))
-    scores = WordCache(model.word_score, 1_000_000)
-    parts = (sample["text"].iloc[at : at + 500].tolist() for at in range(0, len(sample), 500))
-    rows = np.array([evidence(m) for part in parts for m in model.tag(part, scores)])
-    model.line = logistic(rows, toxic)
-    return model
-
-
-def _train(y, first, at, column, count) -> tuple[np.ndarray, Chain]:
-    """Maximizes the likelihood of the labels ``y`` by gradient steps with a rate per weight."""
+    known.keep(kept)
+    column = np.cumsum(kept) - 1
+    strongest = np.zeros(len(known.sizes))
+    np.maximum.at(strongest, known.owners(), rate[known.features])
+    parts = []  # of whole documents
+    lengths = np.array([len(words) for words in known.texts])
+    part = np.cumsum(lengths) // PART_WORDS
+    for k in np.unique(part[lengths > 0]):
+        own = np.flatnonzero((part == k) & (lengths > 0))
+        words = np.concatenate([known.texts[i] for i in own])
+        first = np.zeros(len(words), bool)
+        first[np.cumsum(lengths[own]) - lengths[own]] = True
+        at, features = known.of(words)
+        parts.append((own, (strongest[words] > 0.55) & np.repeat(toxic[own], lengths[own]), first, at, column[features]))
+    weights, chain = _train([p[1:] for p in parts], int(kept.sum()))
+    rows = np.tile(evidence(np.empty(0)), (len(toxic), 1))
+    for own, _, first, at, columns in parts:
+        found, _ = chain.marginals(_scores(weights, at, columns, len(first)), first)
+        rows[own] = [evidence(m) for m in np.split(found, np.flatnonzero(first)[1:])]
+    used = {f: float(weights[column[i]]) for f, i in known.names.items() if kept[i]}
+    return ToxicityModel(used, float(weights[-1]), chain, logistic(rows, toxic))
+
+
+def _scores(weights: np.ndarray, at: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
+    return weights[-1] + np.bincount(at, weights=weights[columns], minlength=n)
+
+
+def _train(parts: list[tuple], count: int) -> tuple[np.ndarray, Chain]:
+    """Maximizes the likelihood of the word labels by gradient steps with a rate per weight.
+
+    A part has the labels of its words, which of them begin a document, and the (word, column) of their features.
+    """
     chain, weights = Chain(), np.zeros(count + 1)
     weights[-1] = -3.0
-    go = ~np.append(first[1:], True)
     steps = np.zeros((2, 2))
-    np.add.at(steps, (y[:-1][go[:-1]].astype(int), y[1:][go[:-1]].astype(int)), 1)
+    for y, first, _, _ in parts:
+        go = ~first[1:]
+        np.add.at(steps, (y[:-1][go].astype(int), y[1:][go].astype(int)), 1)
     power, move_power = np.full(count + 1, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(ROUNDS):
-        scores = weights[-1] + np.bincount(at, weights=weights[column], minlength=len(y))
-        found, expected = chain.marginals(scores, first)
-        miss = y - found
-        slope = np.append(np.bincount(column, weights=miss[at], minlength=count), miss.sum()) - 0.05 * weights
-        move = steps - expected - 0.05 * chain.moves
+        slope, move = -0.05 * weights, steps - 0.05 * chain.moves
+        for y, first, at, columns in parts:
+            found, expected = chain.marginals(_scores(weights, at, columns, len(y)), first)
+            miss = y - found
+            slope += np.append(np.bincount(columns, weights=miss[at], minlength=count), miss.sum())
+            move -= expected
         power, move_power = power + slope**2, move_power + move**2
         weights = weights + slope / np.sqrt(power)
         chain.moves = chain.moves + 0.3 * move / np.sqrt(move_power)
