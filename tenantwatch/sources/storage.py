@@ -10,7 +10,7 @@ the version it had not committed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,10 +167,13 @@ class VersionedTable:
     def is_committed(self, version: int) -> bool:
         return path_exists(self.spark, f"{self.version_path(version)}/{self.MARKER}")
 
-    def write(self, version: int, parts: dict[str, DataFrame], note: str = "") -> None:
+    def write(self, version: int, parts: dict[str, DataFrame], note: str = "", check: Callable[[int], None] | None = None) -> None:
+        """``check`` sees the written version before readers do, and raises if it must not count."""
         base = self.version_path(version)
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(f"{base}/{name}")
+        if check:
+            check(version)
         write_marker(self.spark, f"{base}/{self.MARKER}", note)
 
     def read(self, name: str, version: int | None = None) -> DataFrame | None:
