@@ -14,9 +14,12 @@ from tenantwatch.plans.layers import DEFAULT_AS_OF
 # Outcomes of closing notes with the phrases that show them; the first outcome that matches counts.
 OUTCOME_PHRASES = {
     "duplicate": ("duplicate of",),
-    "violation issued": ("issued a violation", "violation was issued", "violations were issued", "issued violations"),
+    "violation issued": tuple(
+        rf"(?<!\b(?:no|not|never) (?:\w{{1,15}} )?){phrase}"  # "no violations were issued", "has not yet issued a violation"
+        for phrase in ("issued a violation", "violation was issued", "violations were issued", "issued violations")
+    ),
     "no access": ("not able to gain access", "unable to gain access", "could not gain access", "no access"),
-    "not observed": ("did not observe", "not observed", "did not find a violation", "no violation"),
+    "not observed": ("did not observe", "not observed", "did not find a violation", r"\bno (\w+ )?violation", r"violations? (was|were) not issued", "not (yet )?issued? (a )?violation"),
     "corrected": ("condition was corrected", "conditions were corrected", "condition was resolved", "conditions were resolved"),
     "referred": ("referred to",),
 }

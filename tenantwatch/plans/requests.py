@@ -116,7 +116,7 @@ def weekly_kpi_snapshot(spark: SparkSession, root: str, history_path: str | None
     kpis = weekly_kpis(tables.service_requests(spark, root), tables.maintenance_problems(spark, root))
     path = history_path or scratch_path(spark, "weekly-kpi-history")
     storage.replace_partitions(kpis, path, ["week_start"])
-    return spark.read.parquet(path).select("week_start", "borough", "requests", "validated", "closed_within_7d")
+    return spark.read.schema(kpis.schema).parquet(path).select("week_start", "borough", "requests", "validated", "closed_within_7d")
 
 
 # ----------------------------------------------------------- resolution time

@@ -79,8 +79,9 @@ def test_hot_lots_are_salted_in_the_shuffle(spark):
     from tenantwatch.operators import columns as P
     from tenantwatch.operators import enrich as J
 
-    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # a key is hot if it has more rows than a task should get
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         sr, mp, lt, _ = layers.read_inputs(spark, data_dir("sf0.01"))
