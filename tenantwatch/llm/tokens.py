@@ -42,7 +42,7 @@ def shared_spec(spark: SparkSession, name: str, folder: str | None = None):
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids. Each of its two caches holds ``cached`` strings at most."""
 
-    def __init__(self, spec: str, cached: int = 700_000):
+    def __init__(self, spec: str, cached: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
         from tokenizers import Tokenizer
 

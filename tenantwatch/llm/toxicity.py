@@ -204,11 +204,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     @F.pandas_udf("score double, spans array<struct<start: int, end: int>>")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        scores = WordCache(model.word_score)
+        scores = WordCache(model.word_score, 100_000)
         for part in parts:
             rows = []
-            for at in range(0, len(part), 1000):
-                texts = [t or "" for t in part.iloc[at : at + 1000]]
+            for at in range(0, len(part), 250):
+                texts = [t or "" for t in part.iloc[at : at + 250]]
                 for text, found in zip(texts, model.tag(texts, scores)):
                     rows.append((model.score(found), _spans(text, found > 0.5)))
             yield pd.DataFrame(rows, columns=["score", "spans"])

@@ -41,7 +41,7 @@ class WordCache(dict):
         return np.fromiter(map(self.__getitem__, words), dtype, len(words))
 
 
-_hashes = WordCache(xxhash.xxh3_64_intdigest)
+_hashes = WordCache(xxhash.xxh3_64_intdigest, 100_000)  # lives as long as the worker process
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
