@@ -72,7 +72,7 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     head = _lines(
         ("WARC-Type", F.when(again, "revisit").otherwise("response")),
         ("WARC-Record-ID", _record_id(page_id)),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.coalesce(url, F.concat(F.lit("urn:page:"), page_id.cast("string")))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         ("WARC-Profile", F.when(again, REVISIT)),
