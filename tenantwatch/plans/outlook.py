@@ -114,3 +114,35 @@ def affordable_living_index(spark: SparkSession, root: str, as_of: dt.date | str
     return living_index(
         tables.service_requests(spark, root), tables.tax_lots(spark, root), tables.affordable_buildings(spark, root), as_of
     )
+
+
+def forecast_months(history: DataFrame, start: dt.date, months: int = 6) -> DataFrame:
+    """Expected requests per month, borough and complaint category for the ``months`` from ``start`` (the first day of a month).
+
+    A month is expected to be like the mean of the same month in the earlier
+    years of ``history``; most complaints follow the seasons. Only requests created before ``start``
+    count, and each pair of borough and category that they name gets all months. A month that
+    no earlier year covers takes the mean of all months. One aggregate over the history does it.
+    """
+    created = F.col("created_date")
+    past = history.where(created < F.lit(start)).select(
+        created.alias("created"), X.normalized_borough("borough").alias("borough"), X.categorize_complaint("complaint_type", normalize=True).alias("complaint_category")
+    )
+    first = past.agg(F.min("created")).first()[0] or start
+    covered = (start.year - first.year) * 12 + start.month - first.month  # months, the first one included
+
+    def expected(ahead: int) -> tuple[dt.date, Column]:
+        month = start.month + ahead - 1
+        target = dt.date(start.year + month // 12, month % 12 + 1, 1)
+        years = sum(1 for back in range(12 - ahead % 12, covered + 1, 12))
+        same = F.count_if(F.month("created") == target.month) / max(years, 1)
+        return target, same if years else F.count(F.lit(1)) / max(covered, 1)
+
+    rows = [F.struct(F.lit(day).alias("month"), value.cast("double").alias("requests")) for day, value in map(expected, range(months))]
+    found = past.groupBy("borough", "complaint_category").agg(F.array(*rows).alias("ahead"))
+    return found.select("borough", "complaint_category", F.inline("ahead")).select("month", "borough", "complaint_category", "requests")
+
+
+def complaint_type_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Half a year of monthly requests per borough and category, to plan inspections before the heating season."""
+    return forecast_months(tables.read_table(spark, root, "request_history"), start)

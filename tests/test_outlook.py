@@ -1,6 +1,7 @@
 """The volume forecast against last week's values, hand-worked living index and outcome classes."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +68,33 @@ def test_living_index_by_hand(spark):
     assert got["QUEENS"]["score"] == pytest.approx(100 * (0.5 + 0.5 + 1) / 3)
     assert got["QUEENS"]["requests_per_1000_homes"] == 10.0
     assert got["STATEN ISLAND"]["score"] is None
+
+
+def test_monthly_forecast_beats_a_flat_one(spark):
+    history = tables.read_table(spark, data_dir("sf0.1"), "request_history")
+    rows = outlook.complaint_type_forecast(spark, data_dir("sf0.1")).collect()
+    past = history.where("created_date < '2023-07-01'")
+    assert past.count() > 0 and {r["month"] for r in rows} == {dt.date(2023, m, 1) for m in range(7, 13)}
+    assert len({(r["month"], r["borough"], r["complaint_category"]) for r in rows}) == len(rows) and all(r["requests"] >= 0 for r in rows)
+    ahead, true, flat = Counter(), Counter(), Counter()
+    for r in rows:
+        ahead[r["month"], r["complaint_category"]] += r["requests"]
+    category = outlook.X.categorize_complaint("complaint_type", normalize=True)
+    for kind, day in history.select(category, "created_date").where("created_date >= '2022-07-01'").collect():
+        if day >= dt.datetime(2023, 7, 1):
+            true[dt.date(2023, day.month, 1), kind] += 1
+        else:
+            for m in range(7, 13):
+                flat[dt.date(2023, m, 1), kind] += 1 / 12
+    ours, base = (sum(abs(guess[k] - true[k]) for k in guess.keys() | true.keys()) for guess in (ahead, flat))
+    assert ours <= 0.9 * base, (ours, base)
+
+
+def test_monthly_forecast_by_hand(spark):
+    # Made-up requests: 2 each July 2021 and 4 in July 2022, 3 in May 2022.
+    days = ["2021-07-01 00:00:00", "2021-07-31 23:59:59", *["2022-07-05 10:00:00"] * 4, *["2022-05-05 10:00:00"] * 3, "2022-09-01 00:00:00"]
+    rows = spark.createDataFrame([(d, " Heat/Hot Water", None) for d in days], "created string, complaint_type string, borough string")
+    rows = rows.selectExpr("CAST(created AS timestamp_ntz) AS created_date", "complaint_type", "borough")
+    found = {str(r["month"]): r["requests"] for r in outlook.forecast_months(rows, dt.date(2022, 9, 1), 12).collect()}
+    assert found["2023-07-01"] == 3 and found["2023-05-01"] == 3 and found["2022-09-01"] == 0 and len(found) == 12
+    assert outlook.forecast_months(rows.limit(0), dt.date(2022, 9, 1)).count() == 0
