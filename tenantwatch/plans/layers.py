@@ -56,8 +56,10 @@ def prepare_requests(requests: DataFrame, normalize: bool = False) -> DataFrame:
     type and only exact borough aliases are mapped. With ``normalize`` the
     type is trimmed and lowercased and the borough trimmed, uppercased and
     alias-mapped first, and the normalized texts are what is published.
+    Dates that are timestamps already stay as they are.
     """
     df = requests.select(*REQUEST_COLUMNS)
+    types = dict(df.dtypes)
     if normalize:
         df = df.withColumn("complaint_type", F.lower(F.trim("complaint_type"))).withColumn(
             "borough", X.clean_borough("borough")
@@ -67,8 +69,7 @@ def prepare_requests(requests: DataFrame, normalize: bool = False) -> DataFrame:
     return df.withColumns(
         {
             "complaint_category": X.categorize_complaint("complaint_type"),
-            "created_date_stand": X.parse_us_timestamp("created_date"),
-            "closed_date_stand": X.parse_us_timestamp("closed_date"),
+            **{f"{c}_stand": F.col(c) if types[c] == "timestamp_ntz" else X.parse_us_timestamp(c) for c in ("created_date", "closed_date")},
         }
     )
 

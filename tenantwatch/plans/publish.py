@@ -25,14 +25,19 @@ DEFAULT_DATABASE = "tenantwatch"
 
 
 def write_layers(spark: SparkSession, root: str, out_root: str, as_of: dt.date | str = layers.DEFAULT_AS_OF) -> dict[str, str]:
-    """Computes Silver, writes it, then builds Gold from the written Silver and writes it.
+    """Silver and Gold of the tables in ``root``, written below ``out_root``; returns their folders."""
+    return write_silver_and_gold(layers.complaints_silver(spark, root, as_of), out_root)
+
+
+def write_silver_and_gold(silver: DataFrame, out_root: str) -> dict[str, str]:
+    """Writes Silver, then builds Gold from the written Silver and writes it.
 
     Gold is read from Silver's files, so both layers hold the same computed
     rows and the joins run once. Each folder's previous content is replaced.
     """
     silver_path, gold_path = f"{out_root.rstrip('/')}/silver", f"{out_root.rstrip('/')}/gold"
-    storage.parquet_overwrite_sink(layers.complaints_silver(spark, root, as_of), silver_path)
-    storage.parquet_overwrite_sink(layers.build_gold(spark.read.parquet(silver_path)), gold_path)
+    storage.parquet_overwrite_sink(silver, silver_path)
+    storage.parquet_overwrite_sink(layers.build_gold(silver.sparkSession.read.parquet(silver_path)), gold_path)
     return {"silver": silver_path, "gold": gold_path}
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantwatch import tables
-from tenantwatch.plans import affordable, current_requests, feeds, indicators, layers, lots, nearest, outlook, problems, publish, quality, requests, warehouse
+from tenantwatch.plans import affordable, current_requests, daily_run, feeds, indicators, layers, lots, nearest, outlook, problems, publish, quality, requests, warehouse
 from tenantwatch.sources import ingest
 from tenantwatch.streaming import alerts
 from tenantwatch.streaming import feeds as streams
@@ -17,7 +17,7 @@ from tests.conftest import data_dir
 
 JOBS = [
     affordable.affordable_completions_by_year, affordable.affordable_income_band_pivot, alerts.stream_emergency_alerts, current_requests.requests_apply_feed,
-    feeds.complaint_status_merge, feeds.feed_json_parse, feeds.feed_schema_drift, feeds.status_history_scd, indicators.dashboard_kpi_cube,
+    daily_run.feeds_to_gold, feeds.complaint_status_merge, feeds.feed_json_parse, feeds.feed_schema_drift, feeds.status_history_scd, indicators.dashboard_kpi_cube,
     ingest.bronze_backfill, ingest.bronze_daily_ingest, layers.complaints_gold, lots.owner_network_components, lots.top_buildings_per_unit,
     nearest.request_nearest_lot, outlook.affordable_living_index, outlook.complaint_volume_forecast, problems.inspection_lag, publish.silver_gold_publish,
     quality.data_quality_profile, requests.duplicate_request_clusters, requests.heavy_hitter_addresses, requests.open_backlog_daily,
