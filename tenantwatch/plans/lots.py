@@ -14,7 +14,7 @@ from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
 from tenantwatch.functions import sql_text as S
-from tenantwatch.session import checkpoint_root
+from tenantwatch.session import checkpoint_root, materialize
 
 
 def typed_lot_columns(lots: DataFrame) -> DataFrame:
@@ -266,17 +266,24 @@ def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def owner_name_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Owner-name spellings grouped by a normalized key, beyond case and spacing.
+    """Owner-name spellings that denote the same owner, beyond case and spacing.
 
-    The key strips accents, punctuation and common company suffixes (LLC,
-    INC, CORP, CO, LP, LTD, TRUST) and collapses spaces, so spellings such as
-    ``Yarrow Properties Co.`` and ``YARROW  PROPERTIES`` fall together.
-    One row per spelling with its cluster key, the cluster's most common
-    spelling, and the number of lots.
+    Spellings with the same :func:`owner_cluster_key` fall together, such as
+    ``Yarrow Properties Co.`` and ``YARROW  PROPERTIES``; so do rare typing
+    errors and the name they stand for (see :func:`misspelled_names`). One row
+    per spelling with its cluster key, the cluster's most common spelling, and
+    the number of lots.
     """
-    lots = tables.tax_lots(spark, root).where(F.col("ownername").isNotNull())
-    spellings = lots.groupBy(F.col("ownername").alias("spelling")).agg(F.count(F.lit(1)).alias("lots"))
-    spellings = spellings.withColumn("cluster_key", owner_cluster_key(F.col("spelling")))
+    return cluster_owner_names(tables.tax_lots(spark, root))
+
+
+def cluster_owner_names(lots: DataFrame) -> DataFrame:
+    """The clusters of :func:`owner_name_clusters` for any table with an ``ownername``."""
+    spellings = lots.where(F.col("ownername").isNotNull()).groupBy(F.col("ownername").alias("spelling")).agg(F.count(F.lit(1)).alias("lots"))
+    spellings = materialize(spellings.withColumn("cluster_key", owner_cluster_key(F.col("spelling"))), "owner-spellings")
+    meant = misspelled_names(spellings.groupBy(F.col("cluster_key").alias("name")).agg(F.sum("lots").alias("lots")))
+    spellings = spellings.join(meant.withColumnRenamed("name", "cluster_key"), "cluster_key", "left")
+    spellings = spellings.withColumn("cluster_key", F.coalesce("meant", "cluster_key")).drop("meant")
     canonical = spellings.groupBy("cluster_key").agg(
         F.max_by("spelling", F.struct("lots", F.col("spelling"))).alias("canonical_name"),
         F.count(F.lit(1)).alias("spellings"),
@@ -287,6 +294,35 @@ def owner_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def misspelled_names(names: DataFrame, least_length: int = 8, ratio: int = 4) -> DataFrame:
+    """``name`` and ``meant`` for each row of ``names`` (name, lots) that looks like a typing error of another name.
+
+    Two names are close if leaving out at most one letter of each makes them
+    equal: one letter is missing, added, wrong, or has changed places. First
+    letters and digits must agree, as ``12 ELM ST`` and ``13 ELM ST`` are
+    two owners. A name is an error if a close one has at least ``ratio`` times
+    its lots; of several, the one with most lots is meant. Names that are
+    errors themselves are never meant. Shorter names than ``least_length`` are
+    left alone.
+
+    Names meet on their shortened forms, so no pairs of names are compared, and
+    each form keeps only its most common name.
+    """
+    name = F.col("name")
+    shorter = F.transform(F.sequence(F.lit(2), F.length(name)), lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    forms = names.where(F.length(name) >= least_length).select(
+        "name", "lots", F.regexp_replace(name, "[^0-9]", "").alias("digits"), F.explode(F.array_distinct(F.array_append(shorter, name))).alias("form")
+    )
+
+    def commonest(among: DataFrame) -> DataFrame:
+        top = among.groupBy("form", "digits").agg(F.max(F.struct("lots", "name")).alias("top"))
+        near = forms.join(top, ["form", "digits"]).groupBy("name").agg(F.max("lots").alias("lots"), F.max("top").alias("top"))
+        return near.where(F.col("top.lots") >= ratio * F.col("lots")).select("name", F.col("top.name").alias("meant"))
+
+    errors = materialize(commonest(forms), "misspelled-names")
+    return commonest(forms.join(errors.select("name"), "name", "left_anti"))
+
+
 # Company-form words dropped from owner names before clustering.
 OWNER_SUFFIXES = ("LLC", "L L C", "INC", "INCORPORATED", "CORP", "CORPORATION", "CO", "COMPANY", "LP", "L P", "LTD", "TRUST")
 

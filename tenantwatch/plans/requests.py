@@ -352,21 +352,31 @@ def approx_distinct_buildings(spark: SparkSession, root: str, rsd: float = 0.01)
     return df.groupBy("borough").agg(F.approx_count_distinct("bbl", rsd).cast("double").alias("buildings_est"))
 
 
-def heavy_hitter_addresses(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    """Addresses holding at least ``min_share`` of requests, with their share.
+def address_sketches(requests: DataFrame, tracked: int = 10_000) -> DataFrame:
+    """Per day of creation: a sketch of the most frequent addresses, and the number of requests with an address.
 
-    Counts are exact (a partial-then-final aggregate per address), which
-    also meets the error bound an approximate sketch would have.
+    A sketch has a fixed size and can be stored; those of any days can be
+    combined later. It overstates a count by at most 4 / ``tracked`` of the
+    requests it has seen.
     """
-    sr = tables.service_requests(spark, root)
-    df = distinct_requests(sr, address=X.collapsed_upper("incident_address")).where(F.col("address").isNotNull())
-    counts = df.groupBy("address").agg(F.count(F.lit(1)).alias("_c"))
-    total = df.count()
-    if total == 0:
-        return counts.select("address", F.lit(0.0).alias("share_est")).limit(0)
-    return counts.where(F.col("_c") >= F.lit(min_share * total)).select(
-        "address", (F.col("_c") / F.lit(float(total))).alias("share_est")
-    )
+    rows = distinct_requests(requests, address=X.collapsed_upper("incident_address"), day=X.parse_us_timestamp("created_date").cast("date"))
+    sketch = F.expr(f"approx_top_k_accumulate(address, {int(tracked)})")
+    return rows.where("address IS NOT NULL").groupBy("day").agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("requests"))
+
+
+def frequent_addresses(sketches: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Addresses with at least ``min_share`` of the requests behind ``sketches``, with their estimated share."""
+    most = min(tracked, int(1.1 / min_share) + 1)  # no more addresses can have such a share
+    # Grouping by a constant gives no row for no sketches, which cannot be combined.
+    whole = sketches.groupBy(F.lit(1)).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("requests").alias("n"))
+    found = whole.select("n", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    share = F.col("count") / F.col("n")
+    return found.where(share >= min_share).select(F.col("item").alias("address"), share.alias("share_est"))
+
+
+def heavy_hitter_addresses(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Addresses holding at least ``min_share`` of all requests, found in one pass from the sketches of all days."""
+    return frequent_addresses(address_sketches(tables.service_requests(spark, root)), min_share)
 
 
 def stratified_borough_sample(

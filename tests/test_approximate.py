@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import pytest
 
 from tenantwatch.functions import sql_text as S
 from tenantwatch.plans import requests as R
@@ -64,6 +65,18 @@ def test_heavy_hitters_exact_bounds(spark):
             assert a not in got
 
 
+def test_address_sketches_of_single_days_combine(spark, scratch):
+    # Made-up requests: one address with a third of all rows, one just above and one below a hundredth, the rest all different.
+    address = "CASE WHEN id % 3 = 0 THEN ' 1 main  st' WHEN id % 90 = 1 THEN '2 Main St' WHEN id % 120 = 2 THEN '3 MAIN ST' ELSE concat(id, ' ELM ST') END"
+    rows = spark.range(60_000).selectExpr("id AS unique_key", f"{address} AS incident_address", "concat('01/0', 1 + id % 7, '/2024 01:00:00 AM') AS created_date")
+    R.address_sketches(rows.unionAll(rows)).write.parquet(f"{scratch}/days")
+    days = spark.read.parquet(f"{scratch}/days")
+    assert days.count() == 7
+    found = {r["address"]: r["share_est"] for r in R.frequent_addresses(days).collect()}
+    assert found == {"1 MAIN ST": pytest.approx(1 / 3, abs=0.001), "2 MAIN ST": pytest.approx(1 / 90, abs=0.001)}
+    assert R.frequent_addresses(days.limit(0)).collect() == []
+
+
 def test_stratified_sample_is_reproducible_and_within_bounds(spark):
     root = data_dir("sf0.1")
     first = R.stratified_borough_sample(spark, root, seed=7)

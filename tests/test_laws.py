@@ -84,3 +84,18 @@ def test_owner_name_clusters_cover_every_spelling(spark):
     assert out.count() == spellings.count() == out.select("spelling").distinct().count()
     total = out.groupBy("cluster_key").agg(F.first("cluster_lots").alias("c"), F.sum("lots").alias("s")).collect()
     assert all(r["c"] == r["s"] for r in total)
+
+
+def test_typing_errors_join_the_name_they_stand_for(spark):
+    from tenantwatch.plans import lots
+
+    # Made-up owners: a common name with one letter missing, added, wrong and moved, and names that only look alike.
+    common = {"MARIGOLD HOUSING LLC": 9, "12 ELM STREET OWNERS": 9, "ALDER REALTY": 9, "BIRCH ESTATES": 3, "OAK CO": 9}
+    errors = ["Marigold Housng", "MARIGOLLD HOUSING", "MARIGOLD HOUSINC", "MARIGODL HOUSING INC"]
+    others = ["13 ELM STREET OWNERS", "ELDER REALTY", "BIRCH ESTATE", "OAKS", "MARIGOLD HOLDING", "", "MARIGOLD HSNG"]
+    rows = [(name,) for name, n in common.items() for _ in range(n)] + [(name,) for name in errors + others] + [(None,)]
+    found = {r["spelling"]: r for r in lots.cluster_owner_names(spark.createDataFrame(rows, "ownername string")).collect()}
+    assert set(found) == {*common, *errors, *others}
+    assert {found[name]["canonical_name"] for name in errors} == {"MARIGOLD HOUSING LLC"}
+    assert found["Marigold Housng"]["cluster_lots"] == 13
+    assert all(found[name]["canonical_name"] == name for name in [*common, *others])
