@@ -86,8 +86,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    weights = quality.fit(toxicity.labelled_sample(docs, _learned_from(labels), "quality"))
-    return quality.hierarchical_quality(docs, weights, host=F.col("source"), path=F.col("lang"))
+    model = quality.fit(toxicity.labelled_sample(docs, _learned_from(labels), "quality"))
+    return quality.hierarchical_quality(docs, model, host=F.col("source"), path=F.col("lang"))
 
 
 def leaked_questions(spark: SparkSession, root: str) -> DataFrame:

@@ -214,13 +214,33 @@ def test_long_documents_are_in_the_sample(spark):
 
 def test_quality_uses_text_and_site(spark):
     sample = pd.DataFrame([(prose(50).capitalize() + ".", 1) for _ in range(50)] + [("JUNK!! " * 40, 0) for _ in range(50)], columns=["text", "quality"])
-    weights = quality.fit(sample)
+    model = quality.fit(sample)
     rows = [(i, prose(50), "good", "a") for i in range(50)] + [(100 + i, "BUY!! " * 40, "bad", None) for i in range(50)] + [(200, None, None, "a")]
     table = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
-    found = {r["doc_id"]: r for r in quality.hierarchical_quality(table, weights, table["host"], table["path"]).collect()}
+    found = {r["doc_id"]: r for r in quality.hierarchical_quality(table, model, table["host"], table["path"]).collect()}
     assert len(found) == 101 and found[1]["score"] > 0.5 > found[101]["score"]
     assert found[1]["path_rate"] > found[200]["path_rate"] > found[101]["path_rate"]
-    assert quality.hierarchical_quality(table.limit(0), weights, table["host"], table["path"]).count() == 0
+    assert quality.hierarchical_quality(table.limit(0), model, table["host"], table["path"]).count() == 0
+
+
+def test_quality_learns_words_and_leaves_the_document_out_of_its_site(spark):
+    # Made-up texts that differ in their words only.
+    good, bad = WORDS[:300], WORDS[200:500]
+    sample = pd.DataFrame([(" ".join(R.choices(w, k=60)), y) for w, y in ((good, 1), (bad, 0)) for _ in range(150)], columns=["text", "quality"])
+    model = quality.fit(sample)
+    new = [(" ".join(R.choices(w, k=60)), y) for w, y in ((good, 1), (bad, 0)) for _ in range(100)]
+    assert sum((model.evidence(t) > 0.5) == y for t, y in new) >= 190
+    rows = [(i, t, f"site {i % 3}", f"path {i % 7}") for i, (t, _) in enumerate(new)] + [(900, new[0][0], "alone", None), (901, "word " * 200_000, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    found = {r["doc_id"]: r for r in quality.hierarchical_quality(table, model, table["host"], table["path"]).collect()}
+    overall = sum(r["evidence"] for r in found.values()) / len(found)
+    # A document that is alone on its site has the rate of all documents, whatever its own text says.
+    assert found[900]["host_rate"] == pytest.approx(overall) == found[900]["path_rate"] and found[900]["score"] == pytest.approx(found[900]["evidence"])
+    # The rates by brute force: host priors follow from one document, all others must agree.
+    host = [r for r in found.values() if r["doc_id"] % 3 == 0 and r["doc_id"] < 900]
+    total, n = sum(r["evidence"] for r in host), len(host)
+    prior = [(total - r["evidence"] - r["host_rate"] * (n - 1)) / (r["host_rate"] - overall) for r in host]
+    assert max(prior) == pytest.approx(min(prior), rel=1e-6) and min(prior) > 1
 
 
 def test_changed_questions_are_found(spark):
