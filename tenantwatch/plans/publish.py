@@ -111,15 +111,11 @@ REFRESH_INPUTS = ("service_requests", "maintenance_problems", "tax_lots", "affor
 
 def input_files(spark: SparkSession, root: str) -> DataFrame:
     """The data files behind each of the four inputs, with their size and time of change: input, path, size, changed."""
+    # One row per file; without its content column this source opens no file.
     parts = [
-        spark.read.parquet(tables.table_path(root, name))
-        .select(
-            F.lit(name).alias("input"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").alias("changed"),
-        )
-        .distinct()
+        spark.read.format("binaryFile")
+        .load(tables.table_path(root, name))
+        .select(F.lit(name).alias("input"), "path", F.col("length").alias("size"), F.col("modificationTime").alias("changed"))
         for name in REFRESH_INPUTS
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -267,6 +263,7 @@ def build_prestandardized_silver(
             "yearbuilt": X.lenient_int("yearbuilt"),
         }
     ).withColumn("building_age", X.building_age("yearbuilt", as_of))
+    rows = materialize(rows, "joined-requests")  # read for the indicators and for the rows
     lookup = broadcast_if_small(
         M.indicator_lookup(M.borough_category_rollup(rows), M.affordable_summary(affordable)).drop("upper_borough")
     )

@@ -21,7 +21,7 @@ from tenantwatch.operators import columns as P
 from tenantwatch.operators import enrich as J
 from tenantwatch.operators import metrics as M
 from tenantwatch.plans import layers
-from tenantwatch.session import scratch_path
+from tenantwatch.session import materialize, scratch_path
 from tenantwatch.sources import feeds as FD
 from tenantwatch.sources import ingest as IN
 from tenantwatch.sources import storage
@@ -134,7 +134,7 @@ def enrich_with_lots(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_group_stats(spark: SparkSession, root: str) -> DataFrame:
     """Master rows with their borough's volume and validation statistics."""
-    m = _master(spark, root)
+    m = materialize(_master(spark, root), "master")  # read twice
     return J.attach_group_stats(m, M.borough_complaint_stats(m))
 
 
@@ -146,7 +146,7 @@ def enrich_with_affordable(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Master rows (borough uppercased) flagged when their category is in the borough's top five."""
-    rows = _master(spark, root).withColumn("borough", F.upper("borough"))
+    rows = materialize(_master(spark, root).withColumn("borough", F.upper("borough")), "master")  # read twice
     top = M.top_categories(M.rank_categories(M.category_counts(rows)))
     return J.flag_top_categories(rows, top)
 

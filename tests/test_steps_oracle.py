@@ -60,5 +60,5 @@ STEPS_WITHOUT_SQL = [
 
 
 @pytest.mark.parametrize("fn", STEPS_WITHOUT_SQL, ids=[f.__name__ for f in STEPS_WITHOUT_SQL])
-def test_step_runs(spark, fn):
-    assert fn(spark, data_dir("sf0.001")).count() >= 0
+def test_step_gives_rows(spark, fn):
+    assert fn(spark, data_dir("sf0.01")).count() > 0
