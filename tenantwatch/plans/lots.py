@@ -14,7 +14,7 @@ from tenantwatch import tables
 from tenantwatch.functions import expressions as X
 from tenantwatch.functions import lookups as L
 from tenantwatch.functions import sql_text as S
-from tenantwatch.session import checkpoint_root, materialize
+from tenantwatch.session import MEASURED_BROADCASTS, materialize, settings
 
 
 def typed_lot_columns(lots: DataFrame) -> DataFrame:
@@ -226,27 +226,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
     smallest node. Hubs with one node are dropped first. Rounds repeat until
     no label changes; ``max_rounds`` turns a graph that needs more rounds
     into an error rather than a partial answer. Each round's labels are
-    checkpointed: a round refers to the previous labels several times, so
+    written out: a round refers to the previous labels several times, so
     without the cut the plan would grow with every round.
     The label join can be skewed (a big component shares one label); the
     adaptive skew-join split of the session handles it.
     """
-    checkpoint_root(nodes.sparkSession)
-    hub_sizes = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("_n"))
-    edges = edges.join(hub_sizes.where(F.col("_n") > 1), "hub", "left_semi").cache()
-    labels = nodes.select("node", F.col("node").alias("component"))
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-        step = _propagate(edges, labels).checkpoint()
-        changed = step.where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = step.drop("_old")
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
+    with settings(nodes.sparkSession, MEASURED_BROADCASTS):
+        hub_sizes = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("_n"))
+        edges = materialize(edges.join(hub_sizes.where(F.col("_n") > 1), "hub", "left_semi"), "edges")
+        labels = nodes.select("node", F.col("node").alias("component"))
+        rounds = 0
+        while True:
+            rounds += 1
+            if max_rounds is not None and rounds > max_rounds:
+                raise RuntimeError(f"components did not converge within {max_rounds} rounds")
+            step = materialize(_propagate(edges, labels), "labels")
+            changed = step.where(F.col("component") != F.col("_old")).limit(1).count()
+            labels = step.drop("_old")
+            if changed == 0:
+                return labels
 
 
 def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:

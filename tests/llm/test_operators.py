@@ -14,6 +14,7 @@ from tenantwatch.llm import chat, decontamination, neighbours, ngram_join, packi
 from tenantwatch.llm.crf import Chain
 from tenantwatch.llm.range_coder import RangeCoder, scaled_frequencies
 from tenantwatch.llm.tables import settings
+from tenantwatch.plans import lots
 from tenantwatch.llm.tokens import tokenizer_spec
 
 R = random.Random(3)
@@ -151,6 +152,21 @@ def test_ngram_components_match_brute_force(docs, no_docs, monkeypatch):
     assert ngram_join.ngram_components(no_docs, 4, 85).count() == 0
 
 
+def test_ngram_components_broadcast_no_table_by_its_file_size(docs, spark, monkeypatch):
+    plans = []
+    written = ngram_join.materialize
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(ngram_join, "materialize", noted)
+    monkeypatch.setattr(lots, "materialize", noted)
+    out = ngram_join.ngram_components(docs, 4, 85)
+    plans.append(out._jdf.queryExecution().sparkPlan().toString())
+    assert len(plans) > 8 and not [plan for plan in plans if "BroadcastHashJoin" in plan]
+
+
 def test_texts_without_partners_are_filtered_before_their_shuffle(spark, scratch):
     sizes = spark.range(100_000).selectExpr("id AS doc_id", "CAST(id % 50 = 0 AS INT) AS candidate", "repeat(md5(string(id)), 4) AS text")
     sizes.write.parquet(f"{scratch}/sizes")
