@@ -7,7 +7,7 @@ per task), and only these per-lot counts meet the lot tables in a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantwatch import tables
@@ -280,14 +280,15 @@ def cluster_owner_names(lots: DataFrame) -> DataFrame:
     spellings = lots.where(F.col("ownername").isNotNull()).groupBy(F.col("ownername").alias("spelling")).agg(F.count(F.lit(1)).alias("lots"))
     spellings = materialize(spellings.withColumn("cluster_key", owner_cluster_key(F.col("spelling"))), "owner-spellings")
     meant = misspelled_names(spellings.groupBy(F.col("cluster_key").alias("name")).agg(F.sum("lots").alias("lots")))
-    spellings = spellings.join(meant.withColumnRenamed("name", "cluster_key"), "cluster_key", "left")
+    # Spark takes these tables to be far smaller than they are, and would send them all through its driver.
+    spellings = spellings.join(meant.withColumnRenamed("name", "cluster_key").hint("merge"), "cluster_key", "left")
     spellings = spellings.withColumn("cluster_key", F.coalesce("meant", "cluster_key")).drop("meant")
     canonical = spellings.groupBy("cluster_key").agg(
         F.max_by("spelling", F.struct("lots", F.col("spelling"))).alias("canonical_name"),
         F.count(F.lit(1)).alias("spellings"),
         F.sum("lots").alias("cluster_lots"),
     )
-    return spellings.join(canonical, "cluster_key", "inner").select(
+    return spellings.join(canonical.hint("merge"), "cluster_key", "inner").select(
         "spelling", "cluster_key", "canonical_name", "lots", "spellings", "cluster_lots"
     )
 
@@ -308,17 +309,19 @@ def misspelled_names(names: DataFrame, least_length: int = 8, ratio: int = 4) ->
     """
     name = F.col("name")
     shorter = F.transform(F.sequence(F.lit(2), F.length(name)), lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
-    forms = names.where(F.length(name) >= least_length).select(
-        "name", "lots", F.regexp_replace(name, "[^0-9]", "").alias("digits"), F.explode(F.array_distinct(F.array_append(shorter, name))).alias("form")
-    )
-
-    def commonest(among: DataFrame) -> DataFrame:
-        top = among.groupBy("form", "digits").agg(F.max(F.struct("lots", "name")).alias("top"))
-        near = forms.join(top, ["form", "digits"]).groupBy("name").agg(F.max("lots").alias("lots"), F.max("top").alias("top"))
+    same_form = Window.partitionBy("form", "digits")
+
+    def commonest(names: DataFrame, among: Column) -> DataFrame:
+        forms = names.where(F.length(name) >= least_length).select(
+            "name", "lots", among.alias("among"), F.regexp_replace(name, "[^0-9]", "").alias("digits"),
+            F.explode(F.array_distinct(F.array_append(shorter, name))).alias("form"),
+        )
+        top = F.max(F.when(F.col("among"), F.struct("lots", "name"))).over(same_form)
+        near = forms.withColumn("top", top).groupBy("name").agg(F.max("lots").alias("lots"), F.max("top").alias("top"))
         return near.where(F.col("top.lots") >= ratio * F.col("lots")).select("name", F.col("top.name").alias("meant"))
 
-    errors = materialize(commonest(forms), "misspelled-names")
-    return commonest(forms.join(errors.select("name"), "name", "left_anti"))
+    errors = materialize(commonest(names, F.lit(True)), "misspelled-names")
+    return commonest(names.join(errors.hint("merge"), "name", "left"), F.col("meant").isNull())
 
 
 # Company-form words dropped from owner names before clustering.

@@ -95,3 +95,8 @@ def test_hot_lots_are_salted_in_the_shuffle(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_owner_names_do_not_pass_through_the_driver(spark):
+    out = lots.owner_name_clusters(spark, data_dir("sf0.001"))
+    assert "BroadcastHashJoin" not in out._jdf.queryExecution().sparkPlan().toString()
