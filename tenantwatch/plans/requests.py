@@ -252,9 +252,9 @@ def repeat_complaint_buildings(spark: SparkSession, root: str, days: int = 30, t
     Requests are first counted per (lot, created time). The count in
     [t, t + span) is then the requests at or after t in t's own span-long
     chunk of the timeline plus the requests of the next chunk before t +
-    span: a running sum inside each (lot, chunk), never a window over a
+    span: two running sums inside each (lot, chunk), never a window over a
     lot's whole history, so even the busiest building is split into one
-    task per chunk.
+    task per chunk, whose time is in proportion to its rows.
     """
     sr = tables.service_requests(spark, root)
     df = _parsed(sr, bbl=X.pad_lot_key("bbl")).where(F.col("bbl").isNotNull() & F.col("created").isNotNull())
@@ -262,35 +262,23 @@ def repeat_complaint_buildings(spark: SparkSession, root: str, days: int = 30, t
     per_time = (
         df.groupBy("bbl", "created")
         .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_t", epoch_micros(F.col("created")))
-        .withColumn("_chunk", F.floor(F.col("_t") / F.lit(span)))
+        .withColumn("_pos", epoch_micros(F.col("created")))
+        .withColumn("_chunk", F.floor(F.col("_pos") / F.lit(span)))
     )
-    tail = Window.partitionBy("bbl", "_chunk").orderBy("_t").rowsBetween(0, Window.unboundedFollowing)
-    own = per_time.withColumn("_own", F.sum("_c").over(tail))
-    events = per_time.select("bbl", "_chunk", F.col("_t").alias("_pos"), F.lit(1).alias("_kind"), "_c", F.lit(None).cast("long").alias("_for"))
-    probes = per_time.select(
-        "bbl",
-        (F.col("_chunk") + 1).alias("_chunk"),
-        (F.col("_t") + F.lit(span)).alias("_pos"),
-        F.lit(0).alias("_kind"),
-        F.lit(0).cast("long").alias("_c"),
-        F.col("_t").alias("_for"),
+    # Each time is an event in its own chunk and a probe, one span later, in the next.
+    marks = per_time.select(
+        "bbl", "created", F.expr(f"stack(2, _chunk, _pos, 1, _c, _chunk + 1, _pos + {span}, 0, 0L) AS (_chunk, _pos, _kind, _c)")
     )
     # A probe sorts before an event at the same instant, so it counts events strictly before t + span.
-    upto = Window.partitionBy("bbl", "_chunk").orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    spill = (
-        events.unionByName(probes)
-        .withColumn("_before", F.sum("_c").over(upto))
-        .where(F.col("_kind") == 0)
-        .select("bbl", F.col("_for").alias("_t"), F.col("_before").alias("_next"))
-    )
-    windows = own.join(spill, ["bbl", "_t"], "left").withColumn(
-        "_in_window", F.col("_own") + F.coalesce(F.col("_next"), F.lit(0))
-    )
+    chunk = Window.partitionBy("bbl", "_chunk")
+    before = F.sum("_c").over(chunk.orderBy("_pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_c")
+    marks = marks.withColumns({"_before": before, "_all": F.sum("_c").over(chunk)})
+    part = F.when(F.col("_kind") == 0, F.col("_before")).otherwise(F.col("_all") - F.col("_before"))
+    windows = marks.groupBy("bbl", "created").agg(F.sum(part).alias("_in_window"), F.sum("_c").alias("_c"))
     per_lot = windows.groupBy("bbl").agg(
         F.max("_in_window").alias("max_30d"),
         F.sum("_c").alias("total"),
-        F.min_by("created", F.struct(-F.col("_in_window"), F.col("_t"))).alias("window_start"),
+        F.min(F.struct(-F.col("_in_window"), "created"))["created"].alias("window_start"),
     )
     return per_lot.where(F.col("max_30d") >= threshold).select(
         "bbl", F.col("max_30d").cast("long"), "window_start", F.col("total").cast("long")

@@ -97,6 +97,14 @@ def test_hot_lots_are_salted_in_the_shuffle(spark):
             spark.conf.set(k, v)
 
 
+def test_busiest_window_takes_time_in_proportion_to_its_rows(spark):
+    out = requests.repeat_complaint_buildings(spark, data_dir("sf0.001"))
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    # Spark adds up the rest of the group anew for each row of a frame that starts at the row.
+    assert "Window" in plan and "currentrow$(), unboundedfollowing$()" not in plan
+    assert "Join" not in plan
+
+
 def test_owner_names_do_not_pass_through_the_driver(spark):
     out = lots.owner_name_clusters(spark, data_dir("sf0.001"))
     assert "BroadcastHashJoin" not in out._jdf.queryExecution().sparkPlan().toString()
