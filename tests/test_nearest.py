@@ -53,6 +53,21 @@ def test_requests_match_every_lot(spark, name):
     assert {tuple(r) for r in nearest.request_nearest_lot(spark, root).collect()} == want
 
 
+def test_points_of_a_small_area_are_searched_together(spark, monkeypatch):
+    written, rows = nearest.materialize, {}
+
+    def counted(df, name):
+        out = written(df, name)
+        rows[name] = max(rows.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(nearest, "materialize", counted)
+    lots = spark.range(400).selectExpr("string(id) AS bbl", "40 + id % 20 / 100 AS lat", "-74 + id div 20 / 100 AS lon")
+    points = spark.range(20_000).selectExpr("40.1 + id / 1e7 AS lat", "-73.9 + id / 1e7 AS lon")
+    assert nearest.nearest_lots(points, lots).count() == 20_000
+    assert 0 < rows["near-cells"] < 100
+
+
 def test_no_lots_or_points(spark):
     points, lots = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double"), spark.createDataFrame([("1", 1.0, 2.0)], "bbl string, lat double, lon double")
     assert nearest.nearest_lots(points, lots.limit(0)).count() == nearest.nearest_lots(points.limit(0), lots).count() == 0
