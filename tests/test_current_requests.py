@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tenantwatch import tables
 from tenantwatch.plans import current_requests, indicators
@@ -84,6 +85,34 @@ def test_only_changed_buckets_are_rewritten(spark, scratch):
     assert sorted(map(str, current_requests.current_requests(other).collect())) == rows
 
 
+def test_an_upsert_shuffles_its_rows_once(spark, scratch):
+    root = data_dir("odd")
+    table = KeyedTable(spark, f"{scratch}/t", "unique_key", buckets=4)
+    plans = []
+
+    def merge(*args):
+        merged = current_requests.latest_versions(*args)
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    table.upsert(current_requests.export_versions(tables.service_requests(spark, root)), merge)
+    table.upsert(current_requests.feed_versions(tables.feed_records(spark, root)), merge)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", "k", buckets=2)
+
+    def merge(rows, keys):
+        return rows.groupBy(*keys).agg(F.max_by(F.struct("a", "b"), F.col("b.c").isNotNull()).alias("last")).select(*keys, "last.*")
+
+    old, new = (spark.createDataFrame([(1, a, (c, None))], "k long, a string, b struct<c: string, d: string>") for a, c in (("x", None), (None, "x")))
+    assert len(table.upsert(old, merge)) == len(table.upsert(new, merge)) == 1
+    assert table.upsert(old, merge) == table.upsert(old.limit(0), merge) == []
+    assert [(r["a"], r["b"]["c"]) for r in table.read().collect()] == [(None, "x")]
+    assert len(table.folders()) == 1 and table.version() == 2
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_indicators_match_a_count_per_level(spark, name):
     root = data_dir(name)
