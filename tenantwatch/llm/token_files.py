@@ -23,7 +23,7 @@ from tenantwatch.llm.tokens import END_ID, encoder, shared_spec
 from tenantwatch.session import scratch_path
 
 MAX_IDS = 1 << 16
-ROWS = 500  # documents coded side by side
+ROWS = 1000  # documents coded side by side
 FILE_ROW = "doc_id long, n_tokens long, ids_crc32 long, checkpoints binary, words binary"
 CHECKPOINT = np.dtype([("states", "<u8", (LANES,)), ("words", "<u4")])
 

@@ -40,9 +40,9 @@ def shared_spec(spark: SparkSession, name: str, folder: str | None = None):
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids. Each of its two caches holds ``cached`` strings at most."""
+    """Encodes texts to little-endian unsigned 32-bit ids. Its two caches hold ``cached`` strings at most."""
 
-    def __init__(self, spec: str, cached: int = 400_000):
+    def __init__(self, spec: str, cached: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use every core
         from tokenizers import Tokenizer
 
@@ -52,8 +52,8 @@ class TextEncoder:
         self.tokenizer.model = model
         self.merge = model.tokenize
         self.alphabet = {ord(c): self._shown(c) for c in map(chr, range(256)) if c == " " or re.match(f"[{LATIN}]", c)}
-        self.plain = WordCache(self._whole, cached)  # ids of the key
-        self.spaced = WordCache(self._after_space, cached)  # ids of one space and the key; None if no cut is allowed there
+        self.plain = WordCache(self._whole, cached // 4)  # ids of the key
+        self.spaced = WordCache(self._after_space, cached - cached // 4)  # ids of one space and the key; None if no cut is allowed there
 
     def _shown(self, text: str) -> str:
         """``text`` in the letters of the tokenizer's vocabulary."""
@@ -69,12 +69,14 @@ class TextEncoder:
 
     def _after_space(self, piece: str) -> bytes | None:
         """The letters of a word and the marks after it, and lines, are looked up apart: far fewer strings are new."""
+        if piece.isalpha():  # most new pieces; kept here alone, so that both caches have room for more
+            return self._whole(" " + piece)
         if not piece or piece[0].isspace() or piece[-1].isspace():
             return None
         known = self.plain
         letters = piece.rstrip(MARKS)
         if letters.isalpha():
-            return known[" " + letters] + known[piece[len(letters) :]] if len(letters) < len(piece) else known[" " + piece]
+            return self.spaced[letters] + known[piece[len(letters) :]]
         head, feed, rest = piece.partition("\n")
         if feed and not head[-1].isspace() and rest.rstrip(MARKS).isalpha():
             letters = rest.rstrip(MARKS)

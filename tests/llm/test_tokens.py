@@ -43,3 +43,9 @@ def test_random_texts_with_special_tokens(texts):
 @given(st.lists(st.text(st.sampled_from(" \t\n\r  ab'sÉ1.!́\x1c\x85ß漢"), max_size=14), max_size=4))
 def test_random_texts(texts):
     assert_same_ids(texts)
+
+
+def test_a_word_is_kept_once():
+    e = TextEncoder(tokenizer_spec("word_bpe_49k.json"))
+    list(e.encode(["one word, word and word."]))
+    assert "word" in e.spaced and not {"word", " word"} & set(e.plain)
